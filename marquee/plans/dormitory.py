@@ -288,3 +288,31 @@ def delete_rooms(
     kept.write.mode("overwrite").parquet(os.path.join(target, "rooms"))
     cleared.write.mode("overwrite").parquet(os.path.join(target, "students"))
     return spark.read.schema(STUDENTS_SCHEMA).parquet(os.path.join(target, "students"))
+
+
+def room_surrogate_keys(spark: SparkSession, source) -> DataFrame:
+    """New consecutive ids for raw room records whose id is not a number.
+
+    Records lacking an id, in record_no order, get m + 1, m + 2, ... where m is the largest
+    numeric id of the other records (0 if none).  Numbering uses the distributed ordered scan,
+    so many id-less records never meet in one task.
+    """
+    from marquee.operators.sequence import ordered_scan
+
+    raw = read_declared(spark, source, "rooms", ROOMS_RAW).withColumn("_n", numeric_id("id"))
+    top = raw.agg(F.coalesce(F.max("_n"), F.lit(0).cast("bigint")).alias("_m"))
+    lacking = raw.filter(F.col("_n").isNull()).select("record_no", "name")
+    numbered = ordered_scan(lacking, [], ["record_no"])
+    return numbered.crossJoin(F.broadcast(top)).select(
+        "record_no", (F.col("_m") + F.col("pos") + 1).alias("rooms_id"), "name"
+    )
+
+
+ROOM_SURROGATE_KEYS_SQL = """
+WITH rr AS (
+  SELECT CASE WHEN regexp_matches(trim(id), '^[0-9]+$') THEN TRY_CAST(trim(id) AS BIGINT) END AS n,
+         name, record_no FROM rooms)
+SELECT record_no, (SELECT coalesce(max(n), 0) FROM rr) + row_number() OVER (ORDER BY record_no) AS rooms_id,
+  name
+FROM rr WHERE n IS NULL
+"""
