@@ -7,7 +7,12 @@ from marquee.plans import census, rental, stock, views
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.mark.parametrize(
