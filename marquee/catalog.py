@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.schemas import SCHEMAS
+
 
 class Catalog:
     """Resolves table names to DataFrames.
@@ -18,14 +20,22 @@ class Catalog:
     def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame]):
         self.spark = spark
         self.source = source
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The table ``name``; a folder table is read once per catalog, with its declared schema
+        when one is known (no footer inference)."""
         if isinstance(self.source, Mapping):
             try:
                 return self.source[name]
             except KeyError:
                 raise KeyError(f"table {name!r} is not among the given frames") from None
-        return self.spark.read.parquet(f"{self.source.rstrip('/')}/{name}.parquet")
+        if name not in self._tables:
+            reader = self.spark.read
+            if name in SCHEMAS:
+                reader = reader.schema(SCHEMAS[name])
+            self._tables[name] = reader.parquet(f"{self.source.rstrip('/')}/{name}.parquet")
+        return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.catalog import catalog
+from marquee.schemas import SCHEMAS
 from marquee.operators.stats import describe, percent
 
 HIGH_EARNER = ">50K"
@@ -24,25 +24,7 @@ HIGHER_EDUCATION = ("Bachelors", "Prof-school", "Assoc-acdm", "Assoc-voc", "Mast
 # Text that marks an unknown value in workclass, occupation and native_country.
 UNKNOWN = "?"
 
-CENSUS_SCHEMA = T.StructType(
-    [
-        T.StructField("age", T.IntegerType()),
-        T.StructField("workclass", T.StringType()),
-        T.StructField("fnlwgt", T.LongType()),
-        T.StructField("education", T.StringType()),
-        T.StructField("education_num", T.IntegerType()),
-        T.StructField("marital_status", T.StringType()),
-        T.StructField("occupation", T.StringType()),
-        T.StructField("relationship", T.StringType()),
-        T.StructField("race", T.StringType()),
-        T.StructField("sex", T.StringType()),
-        T.StructField("capital_gain", T.LongType()),
-        T.StructField("capital_loss", T.LongType()),
-        T.StructField("hours_per_week", T.IntegerType()),
-        T.StructField("native_country", T.StringType()),
-        T.StructField("salary", T.StringType()),
-    ]
-)
+CENSUS_SCHEMA = SCHEMAS["census"]
 
 
 def age_group(age) -> "F.Column":

@@ -43,12 +43,12 @@ ORDER BY count_films DESC, name
 def rentals_per_film(spark: SparkSession, source) -> DataFrame:
     """(film_id, rentals): distinct rentals per film whose copy and film rows exist."""
     cat = catalog(spark, source)
-    per_copy = cat.rentals("inventory_id").groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_copy.join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
-        .join(cat.film.select("film_id"), "film_id", "left_semi")
+        cat.rentals("inventory_id")
+        .join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id")
-        .agg(F.sum("n").alias("rentals"))
+        .agg(F.count(F.lit(1)).alias("rentals"))
+        .join(cat.film.select("film_id"), "film_id", "left_semi")
     )
 
 
@@ -102,20 +102,17 @@ LIMIT 10
 def payments_per_film(spark: SparkSession, source, require_film: bool) -> DataFrame:
     """(film_id, total, payments): payments followed through their rental and its copy.
 
-    Payments are summed per rental before the rental join, and per copy before the inventory
-    join, so each join sees one row per key.
+    Payments are summed per rental first (payments and de-duplicated rentals are then both
+    keyed by rental_id), the copy's film is attached, and totals are summed per film before
+    any bridge table is joined.
     """
     cat = catalog(spark, source)
     per_rental = cat.payment.groupBy("rental_id").agg(
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")
     )
-    per_copy = (
-        per_rental.join(cat.rentals("inventory_id"), "rental_id")
-        .groupBy("inventory_id")
-        .agg(F.sum("total").alias("total"), F.sum("payments").alias("payments"))
-    )
     per_film = (
-        per_copy.join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
+        per_rental.join(cat.rentals("inventory_id"), "rental_id")
+        .join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id")
         .agg(F.sum("total").alias("total"), F.sum("payments").alias("payments"))
     )
@@ -265,16 +262,12 @@ def top_category_hours_by_city(spark: SparkSession, source) -> DataFrame:
     rentals = cat.rentals("customer_id", "inventory_id", "rental_date", "return_date").select(
         "customer_id", "inventory_id", micros_between("rental_date", "return_date").alias("us")
     )
-    per_copy = (
+    per_film = (
         rentals.join(cities, "customer_id")
-        .groupBy("city", "inventory_id")
+        .join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("city", "film_id")
         .agg(exact_micro_sum("us").alias("us"))
-    )
-    per_film = (
-        per_copy.join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(cat.film.select("film_id"), "film_id", "left_semi")
-        .groupBy("city", "film_id")
-        .agg(F.sum("us").alias("us"))
     )
     per_category = (
         per_film.join(cat.film_category.select("film_id", "category"), "film_id")
@@ -330,13 +323,9 @@ def top_title_hours_by_city(spark: SparkSession, source) -> DataFrame:
         (seconds_between_truncated("rental_date", "return_date").cast("decimal(20,0)")
          * F.lit(1_000_000)).alias("us"),
     )
-    per_copy = (
-        rentals.join(cities, "customer_id")
-        .groupBy("city", "inventory_id")
-        .agg(F.sum("us").alias("us"))
-    )
     per_film = (
-        per_copy.join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
+        rentals.join(cities, "customer_id")
+        .join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("city", "film_id")
         .agg(F.sum("us").alias("us"))
     )

@@ -395,9 +395,11 @@ def monthly_category_revenue(spark: SparkSession, source) -> DataFrame:
             F.sum("total").alias("total"), F.sum("payments").alias("payments")
         )
 
-    per_copy = roll(per_rental.join(cat.rentals("inventory_id"), "rental_id"), "inventory_id")
     per_film = roll(
-        per_copy.join(cat.inventory.select("inventory_id", "film_id"), "inventory_id"), "film_id"
+        per_rental.join(cat.rentals("inventory_id"), "rental_id").join(
+            cat.inventory.select("inventory_id", "film_id"), "inventory_id"
+        ),
+        "film_id",
     ).join(cat.film.select("film_id"), "film_id", "left_semi")
     per_category = roll(
         per_film.join(cat.film_category.select("film_id", "category"), "film_id"), "category"

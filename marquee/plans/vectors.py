@@ -201,17 +201,14 @@ FROM v a, v b
 def store_weekday_distances(spark: SparkSession, source) -> DataFrame:
     """Euclidean distances between all pairs of stores' weekday rental profiles.
 
-    Rentals are counted per (copy, weekday) before the inventory join, then per store.
+    Seven conditional counts per store in one aggregation; the pairs come from a fixed roster.
     """
     cat = catalog(spark, source)
-    wd = utc_weekday_index("rental_date")
-    per_copy = cat.rentals("inventory_id", "rental_date").groupBy("inventory_id").agg(
-        *[F.count_if(wd == d).alias(f"d{d}") for d in range(DAYS)]
-    )
-    per_store = (
-        per_copy.join(cat.inventory.select("inventory_id", "store_id"), "inventory_id")
-        .groupBy("store_id")
-        .agg(*[F.sum(f"d{d}").alias(f"d{d}") for d in range(DAYS)])
+    per_store = _weekday_counts(
+        cat.rentals("inventory_id", "rental_date").join(
+            cat.inventory.select("inventory_id", "store_id"), "inventory_id"
+        ),
+        "store_id",
     )
     zero = F.lit(0.0)
     v = _stores(cat).join(per_store, "store_id", "left").select(

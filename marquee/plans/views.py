@@ -159,13 +159,9 @@ def sales_by_store(spark: SparkSession, source) -> DataFrame:
     """Payment totals per store owning the rented copy, with location and manager."""
     cat = catalog(spark, source)
     per_rental = cat.payment.groupBy("rental_id").agg(F.sum("amount").alias("total"))
-    per_copy = (
-        per_rental.join(cat.rentals("inventory_id"), "rental_id")
-        .groupBy("inventory_id")
-        .agg(F.sum("total").alias("total"))
-    )
     per_store = (
-        per_copy.join(cat.inventory.select("inventory_id", "store_id"), "inventory_id")
+        per_rental.join(cat.rentals("inventory_id"), "rental_id")
+        .join(cat.inventory.select("inventory_id", "store_id"), "inventory_id")
         .groupBy("store_id")
         .agg(F.sum("total").alias("total"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.time import utc_date
 from marquee.operators.joins import bounded_broadcast
-from marquee.plans.storage import PAYMENT_SCHEMA
+from marquee.schemas import PAYMENT_SCHEMA
 from marquee.streaming.changelog import changelog_writer, latest_versions
 
 # The staff roster is fixed; the stream-static join broadcasts at most this many staff rows.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.plans.storage import RENTAL_SCHEMA
+from marquee.schemas import RENTAL_SCHEMA
 from marquee.streaming.changelog import changelog_writer, latest_versions
 
 OPEN_COPIES_SCHEMA = T.StructType(
