@@ -64,3 +64,9 @@ def orphans(child: DataFrame, ref: str, parent: DataFrame, parent_key: str, name
     return counts.join(keys, "_v", "left_anti").select(
         F.lit(name).alias("reference"), F.col("_v").cast("bigint").alias("missing_value"), "child_rows"
     )
+
+
+def blocking_children(child: DataFrame, ref: str, deleted: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows that would block deleting the ``deleted`` parent keys (a restricted delete)."""
+    keys = deleted.select(F.col(parent_key).alias(ref)).distinct()
+    return child.join(keys, ref, "left_semi")

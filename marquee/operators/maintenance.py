@@ -106,3 +106,21 @@ def stamp_updates(
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def assign_surrogate_keys(df: DataFrame, key: str, order: str, after: Column) -> DataFrame:
+    """Give rows consecutive new ``key`` values after ``after`` (a one-row aggregate or literal),
+    in ``order`` (a unique column).
+
+    Numbering uses the distributed ordered scan, so rows needing keys are never gathered into
+    one task; ``after`` is typically the largest key already in use.
+    """
+    from marquee.operators.sequence import ordered_scan
+
+    numbered = ordered_scan(df, [], [order])
+    return numbered.select(*[c for c in df.columns if c != key], (after + F.col("pos") + 1).alias(key))
+
+
+def create_table_if_absent(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one is stored there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)

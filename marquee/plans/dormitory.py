@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.time import day, whole_years
-from marquee.operators.maintenance import delete_set_null, insert_if_absent, read_if_exists
+from marquee.operators.maintenance import (
+    assign_surrogate_keys,
+    create_table_if_absent,
+    delete_set_null,
+    insert_if_absent,
+    read_if_exists,
+)
 from marquee.session import fresh_dir
 from marquee.sources.raw import ROOMS_RAW, STUDENTS_RAW, read_declared
 from marquee.sources.reports import export_report
@@ -294,18 +300,22 @@ def room_surrogate_keys(spark: SparkSession, source) -> DataFrame:
     """New consecutive ids for raw room records whose id is not a number.
 
     Records lacking an id, in record_no order, get m + 1, m + 2, ... where m is the largest
-    numeric id of the other records (0 if none).  Numbering uses the distributed ordered scan,
-    so many id-less records never meet in one task.
+    numeric id of the other records (0 if none).
     """
-    from marquee.operators.sequence import ordered_scan
-
     raw = read_declared(spark, source, "rooms", ROOMS_RAW).withColumn("_n", numeric_id("id"))
-    top = raw.agg(F.coalesce(F.max("_n"), F.lit(0).cast("bigint")).alias("_m"))
-    lacking = raw.filter(F.col("_n").isNull()).select("record_no", "name")
-    numbered = ordered_scan(lacking, [], ["record_no"])
-    return numbered.crossJoin(F.broadcast(top)).select(
-        "record_no", (F.col("_m") + F.col("pos") + 1).alias("rooms_id"), "name"
-    )
+    top = F.broadcast(raw.agg(F.coalesce(F.max("_n"), F.lit(0).cast("bigint")).alias("_m")))
+    lacking = raw.filter(F.col("_n").isNull()).select("record_no", "name").crossJoin(top)
+    keyed = assign_surrogate_keys(lacking, "rooms_id", "record_no", F.col("_m"))
+    return keyed.select("record_no", "rooms_id", "name")
+
+
+def create_dormitory_tables(spark: SparkSession, target: str) -> dict[str, str]:
+    """Create the empty typed rooms, students and quarantine tables under ``target`` if absent."""
+    paths = {}
+    for name, schema in (("rooms", ROOMS_SCHEMA), ("students", STUDENTS_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+        paths[name] = os.path.join(target, name)
+        create_table_if_absent(spark, paths[name], schema)
+    return paths
 
 
 ROOM_SURROGATE_KEYS_SQL = """
