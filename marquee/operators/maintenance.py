@@ -35,16 +35,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def insert_if_absent(
-    spark: SparkSession, batch: DataFrame, keys: Sequence[str], target: str, order: str | None = None
+    spark: SparkSession,
+    batch: DataFrame,
+    keys: Sequence[str],
+    target: str,
+    order: str | None = None,
+    unique: bool = False,
 ) -> None:
     """Append to the table at ``target`` the batch rows whose key is not stored yet.
 
     Stored rows win over the batch; within the batch the row with the smallest ``order`` wins.
-    Running it again with the same batch appends nothing.
+    ``unique=True`` states that the batch already has one row per key (no de-duplication
+    shuffle).  Running it again with the same batch appends nothing.
     """
     if order and order not in batch.columns:
         raise ValueError(f"order column {order!r} missing")
-    rows = first_per_key(batch, keys, order) if order else batch.dropDuplicates(list(keys))
+    if unique:
+        rows = batch
+    else:
+        rows = first_per_key(batch, keys, order) if order else batch.dropDuplicates(list(keys))
     stored = read_if_exists(spark, target, rows.schema)
     rows.join(stored.select(*keys), list(keys), "left_anti").write.mode("append").parquet(target)
 

@@ -136,9 +136,11 @@ def load_dormitory(spark: SparkSession, source, target: str) -> dict[str, str]:
     stored_rooms = read_if_exists(spark, paths["rooms"], ROOMS_SCHEMA)
     known_rooms = rooms.select("rooms_id").unionByName(stored_rooms.select("rooms_id"))
     students, bad_students = accept_students(raw_students, known_rooms)
-    insert_if_absent(spark, rooms, ["rooms_id"], paths["rooms"])
-    insert_if_absent(spark, students, ["students_id"], paths["students"])
-    insert_if_absent(spark, bad_rooms.unionByName(bad_students), ["source", "record_no"], paths["quarantine"])
+    # Accepted rows are already one per id, and record_no is unique per source.
+    insert_if_absent(spark, rooms, ["rooms_id"], paths["rooms"], unique=True)
+    insert_if_absent(spark, students, ["students_id"], paths["students"], unique=True)
+    rejected = bad_rooms.unionByName(bad_students)
+    insert_if_absent(spark, rejected, ["source", "record_no"], paths["quarantine"], unique=True)
     return paths
 
 

@@ -44,7 +44,7 @@ def test_rental_ingest_drops_copies_and_quarantines(spark, tmp_path):
     target = str(tmp_path / "facts")
     clean = storage.rental_facts_ingest(spark, src, target)
     assert [x.rental_id for x in clean.collect()] == [1]
-    reasons = {x.rental_id: x.reason for x in spark.read.parquet(f"{target}/rental_quarantine").collect()}
+    reasons = {x.rental_id: x.reason for x in spark.read.parquet(f"{target}/outcome=quarantine").collect()}
     assert reasons == {2: "returned before rented", 3: "unknown inventory_id", 4: "unknown customer_id",
                        5: "unknown staff_id"}
 
