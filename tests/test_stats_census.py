@@ -51,6 +51,7 @@ def test_empty_lengths_give_nulls_and_no_percentile_rows(spark):
 CENSUS_COLS = census.CENSUS_SCHEMA.simpleString()
 
 
+# Census rows below are made up for the tests.
 def person(age, sex="Male", salary="<=50K", race="White", education="HS-grad", occupation="Sales",
            hours=40, marital="Never-married", country="United-States"):
     return (age, "Private", 1, education, 9, marital, occupation, "Husband", race, sex, 0, 0, hours, country, salary)
