@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from marquee.session import checkpoint_root
 
 
-def _local_scan(group: Sequence[str], value: str | None):
+def _local_scan(group: Sequence[str], value: str | None, weight: str | None = None):
     """Per partition: local position, predecessor and run number within each group segment.
 
     Everything the returned function uses is defined inside it, so Python workers can run it
@@ -74,6 +74,12 @@ def _local_scan(group: Sequence[str], value: str | None):
             else:
                 head = np.where(carried, state["head"], False)
             out = {"_pid": np.full(n, pid, dtype=np.int32), "_lpos": lpos.astype(np.int64), "_head": head}
+            if weight is not None:
+                w = pdf[weight].fillna(0).to_numpy(dtype=np.int64)
+                cw = np.cumsum(w)
+                before_start = np.where(base > 0, cw[np.maximum(base - 1, 0)], 0)
+                inclusive = np.where(carried, cw + (state["lw"] if state else 0), cw - before_start)
+                out["_lw"] = (inclusive - w).astype(np.int64)
             if value is not None:
                 v = _nullable(pdf[value])
                 prev = v.shift(1)
@@ -95,6 +101,7 @@ def _local_scan(group: Sequence[str], value: str | None):
                 "lpos": int(lpos[-1]),
                 "lrun": int(out["_lrun"][-1]) if value is not None else 0,
                 "head": bool(head[-1]),
+                "lw": int(out["_lw"][-1] + pdf[weight].fillna(0).iloc[-1]) if weight is not None else 0,
             }
             if pending is not None:
                 yield pending
@@ -112,10 +119,13 @@ def ordered_scan(
     order: Sequence[str],
     value: str | None = None,
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Adds ``pos`` (0-based position within the group in ``order``) and, with ``value``,
     ``prev`` (the previous row's value within the group, null for the first) and ``run``
-    (0-based number of the run of equal consecutive values the row belongs to).
+    (0-based number of the run of equal consecutive values the row belongs to).  With an
+    integer ``weight`` column it adds ``offset``, the sum of the weights of the earlier rows
+    of the group (a running total that never passes through one partition).
 
     ``order`` must give a total order within each group (end it with a unique column).  An
     empty ``group`` numbers the whole frame.
@@ -135,11 +145,13 @@ def ordered_scan(
             T.StructField("_lprev", df.schema[value].dataType),
             T.StructField("_lrun", T.LongType()),
         ]
+    if weight is not None:
+        fields += [T.StructField("_lw", T.LongType())]
     fields += [T.StructField("_first", T.BooleanType()), T.StructField("_tail", T.BooleanType())]
     local = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .mapInPandas(_local_scan(group, value), T.StructType(fields))
+        .mapInPandas(_local_scan(group, value, weight), T.StructType(fields))
         .checkpoint(eager=True)
     )
 
@@ -154,6 +166,8 @@ def ordered_scan(
         (F.col("_lpos") + 1).alias("_cnt"),
         F.col("_head").alias("_single"),
         *([F.col(value).alias("_lv"), (F.col("_lrun") + 1).alias("_runs")] if value is not None else []),
+        *([(F.col("_lw") + F.coalesce(F.col(weight).cast("long"), F.lit(0))).alias("_wsum")]
+          if weight is not None else []),
     )
     w = Window.orderBy("_pid")
     s = first.join(tail, "_pid")
@@ -175,6 +189,9 @@ def ordered_scan(
         "_cont",
         F.when(F.col("_cont"), F.lag("_cum_cnt").over(w)).otherwise(0).alias("_pos_off"),
     ]
+    if weight is not None:
+        s = s.withColumn("_cum_w", F.sum("_wsum").over(wc))
+        carry_cols.append(F.when(F.col("_cont"), F.lag("_cum_w").over(w)).otherwise(0).alias("_w_off"))
     if value is not None:
         s = s.withColumn("_cum_runs", F.sum("_true_runs").over(wc))
         carry_cols += [
@@ -188,6 +205,8 @@ def ordered_scan(
     joined = local.join(carry, "_pid")
     head_cont = F.col("_head") & F.col("_cont")
     result = [*df.columns, (F.col("_lpos") + F.when(head_cont, F.col("_pos_off")).otherwise(0)).alias("pos")]
+    if weight is not None:
+        result.append((F.col("_lw") + F.when(head_cont, F.col("_w_off")).otherwise(0)).alias("offset"))
     if value is not None:
         result += [
             F.when(head_cont & (F.col("_lpos") == 0), F.col("_plv")).otherwise(F.col("_lprev")).alias("prev"),

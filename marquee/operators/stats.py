@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of positions one task emits when sorted positions are expanded from counts.
@@ -51,13 +51,14 @@ def sorted_positions(df: DataFrame, value: str) -> DataFrame:
     """Every non-null ``value`` with its 0-based position in ascending order, repeats kept.
 
     Equal values are interchangeable, so positions come from counts: values are counted, each
-    distinct value gets the running total of the smaller ones as its offset, and each value's
-    positions are expanded in chunks of at most ``POSITIONS_PER_CHUNK`` spread over all tasks.
-    Only the distinct values pass through the one-partition running sum.
+    distinct value gets the running total of the smaller ones as its offset (a distributed
+    ordered scan, never one partition), and each value's positions are expanded in chunks of
+    at most ``POSITIONS_PER_CHUNK`` spread over all tasks.
     """
+    from marquee.operators.sequence import ordered_scan
+
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    offsets = ordered_scan(counts, [], [value], weight="n").withColumnRenamed("offset", "start")
     chunk = F.lit(POSITIONS_PER_CHUNK)
     chunks = offsets.select(
         value,

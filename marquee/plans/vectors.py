@@ -246,8 +246,8 @@ def category_diagonal_product(spark: SparkSession, source) -> DataFrame:
         .join(film_vectors(spark, cat), "film_id")
     )
     w = Window.partitionBy("category_id").orderBy("film_id")
-    first_rows = members.withColumn("r", F.row_number().over(w) - 1).filter(F.col("r") < 3)
-    diag = first_rows.select("category_id", F.get(F.col("v"), F.col("r").cast("int")).alias("d"))
+    first_rows = members.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 3)
+    diag = first_rows.select("category_id", F.get(F.col("v"), (F.col("rn") - 1).cast("int")).alias("d"))
     nonzero = F.filter(F.collect_list("d"), lambda x: x != 0)
     return diag.groupBy("category_id").agg(nonzero.alias("nz")).select(
         "category_id",

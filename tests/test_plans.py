@@ -41,3 +41,14 @@ def test_only_needed_columns_read(spark, sf001):
 def test_rewards_month_filter_pushed(spark, sf001):
     text = plan_text(stock.rewards_report(spark, sf001))
     assert "GreaterThanOrEqual(payment_date" in text and "LessThan(payment_date" in text
+
+
+@pytest.mark.parametrize("query", [rental.top_category_hours_by_city, rental.top_title_hours_by_city])
+def test_rank_filters_limit_rows_per_task(spark, sf001, query):
+    assert "WindowGroupLimit" in plan_text(query(spark, sf001))
+
+
+def test_diagonal_rows_limited_per_task(spark, sf001):
+    from marquee.plans.vectors import category_diagonal_product
+
+    assert "WindowGroupLimit" in plan_text(category_diagonal_product(spark, sf001))

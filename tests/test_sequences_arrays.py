@@ -71,6 +71,19 @@ def test_ordered_scan_matches_brute_force_with_hot_group(spark, parts):
     assert got == _brute(rows)
 
 
+@pytest.mark.parametrize("parts", [1, 4, 13])
+def test_ordered_scan_weighted_offsets(spark, parts):
+    rng = random.Random(3)
+    rows = [(g, i, rng.randint(0, 9)) for g in range(4) for i in range(300 if g == 1 else 20)]
+    df = spark.createDataFrame(rows, "g long, i long, w long")
+    got = {(x.g, x.i): x.offset for x in ordered_scan(df, ["g"], ["i"], weight="w", num_partitions=parts).collect()}
+    want, acc = {}, {}
+    for g, i, w in sorted(rows):
+        want[(g, i)] = acc.get(g, 0)
+        acc[g] = acc.get(g, 0) + w
+    assert got == want
+
+
 def test_run_length_known_answer_and_decoding(spark):
     values = [2, 2, 2, 3, 3, 3, 5]
     rentals = [r(i + 1, ts(2024, 1, 1 + i), 100 + v, 1) for i, v in enumerate(values)]
@@ -100,3 +113,18 @@ def test_sorted_positions_split_into_chunks(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "x int")
     got = sorted((x.pos, x.x) for x in stats.sorted_positions(df, "x").collect())
     assert got == list(enumerate(sorted(v for v in values if v is not None)))
+
+
+def test_ordered_scan_carries_state_across_arrow_batches(spark):
+    rng = random.Random(11)
+    rows = [(g, rng.randint(0, 20), i, rng.choice([None, 1, 2, 2])) for i, g in
+            enumerate([0] * 200 + [1] * 3 + [2] * 90)]
+    df = spark.createDataFrame(rows, "g long, t long, id long, v long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = ordered_scan(df.withColumn("w", F.lit(2).cast("long")), ["g"], ["t", "id"], "v", 3, weight="w")
+        got = {x.id: (x.pos, x.prev, x.run, x.offset) for x in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {k: (*v, 2 * v[0]) for k, v in _brute(rows).items()}
+    assert got == want
