@@ -7,7 +7,7 @@ category rows before it has been counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import catalog
@@ -406,3 +406,32 @@ SELECT customer, phone, title FROM (
   ORDER BY f.title, r.rental_id
   LIMIT 5)
 """
+
+
+def top_films_per_store(spark: SparkSession, source, k: int = 3) -> DataFrame:
+    """Per store: the ``k`` films whose copies there were rented most, ties by film_id.
+
+    Rentals are counted per (store, film) with partial aggregation, and the rank filter is
+    applied per task before the shuffle, so a busy store never sends all its films to one task.
+    """
+    cat = catalog(spark, source)
+    counts = (
+        cat.rentals("inventory_id")
+        .join(cat.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+        .groupBy("store_id", "film_id")
+        .agg(F.count(F.lit(1)).alias("rentals"))
+    )
+    w = Window.partitionBy("store_id").orderBy(F.desc("rentals"), F.asc("film_id"))
+    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "store_id", "film_id", "rentals", F.col("rank").cast("int").alias("rank")
+    )
+
+
+TOP_FILMS_PER_STORE_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+c AS (SELECT i.store_id, i.film_id, count(*)::BIGINT AS rentals
+      FROM r JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1, 2)
+SELECT store_id, film_id, rentals, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY rentals DESC, film_id) AS rank FROM c)
+WHERE rank <= 3
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import catalog
+from marquee.operators.sequence import ordered_scan
 from marquee.functions.time import (
     MICROS_PER_HOUR,
     exact_micro_sum,
@@ -442,3 +443,27 @@ def film_distinct_renters_approx(spark: SparkSession, source, lg_config_k: int =
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select("film_id", F.hll_sketch_estimate("sketch").cast("bigint").alias("renters"))
     )
+
+
+def customer_payment_running_totals(spark: SparkSession, source) -> DataFrame:
+    """Every payment with its customer's running total in time order (payment_date, payment_id).
+
+    The running sum goes through the distributed ordered scan with amounts as integer cents,
+    so the walk-in account's long payment history is split across many tasks and stays exact.
+    """
+    cat = catalog(spark, source)
+    payments = cat.payment.select(
+        "customer_id", "payment_id", "payment_date", "amount",
+        (F.col("amount") * 100).cast("long").alias("cents"),
+    )
+    scanned = ordered_scan(payments, ["customer_id"], ["payment_date", "payment_id"], weight="cents")
+    running = ((F.col("offset") + F.col("cents")).cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
+    return scanned.select("customer_id", "payment_id", "payment_date", "amount", running.alias("running_total"))
+
+
+CUSTOMER_PAYMENT_RUNNING_TOTALS_SQL = """
+SELECT customer_id, payment_id, payment_date, amount,
+  (sum(amount) OVER (PARTITION BY customer_id ORDER BY payment_date, payment_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,2) AS running_total
+FROM payment
+"""
