@@ -17,9 +17,18 @@ class Catalog:
     runs, so Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | Mapping[str, DataFrame],
+        unique_rentals: bool = False,
+    ):
+        """``unique_rentals=True`` declares that the rental table already holds one row per
+        rental_id (for example the clean table written by ``rental_facts_ingest``), so jobs skip
+        the de-duplication shuffle of the largest table."""
         self.spark = spark
         self.source = source
+        self.unique_rentals = unique_rentals
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -42,14 +51,19 @@ class Catalog:
             raise AttributeError(name)
         return self.table(name)
 
-    def rentals(self, *columns: str) -> DataFrame:
-        """The rental table with one row per rental_id.
+    def rentals(self, *columns: str, where=None) -> DataFrame:
+        """The rental table with one row per rental_id, optionally only rows matching ``where``.
 
         Rental rows that share a rental_id are copies of one delivery, so any one of them stands
-        for the rental.  Only ``rental_id`` and the requested columns are read and shuffled.
+        for the rental.  The filter is applied first (and pushed into the scan); only
+        ``rental_id`` and the requested columns are read and shuffled.
         """
         cols = ["rental_id", *[c for c in columns if c != "rental_id"]]
-        return self.table("rental").select(*cols).dropDuplicates(["rental_id"])
+        rental = self.table("rental")
+        if where is not None:
+            rental = rental.filter(where)
+        rentals = rental.select(*cols)
+        return rentals if self.unique_rentals else rentals.dropDuplicates(["rental_id"])
 
 
 def catalog(spark: SparkSession, source) -> Catalog:

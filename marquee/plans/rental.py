@@ -373,11 +373,9 @@ FROM ranked WHERE rk = 1
 def late_rentals(spark: SparkSession, source, as_of: str = "2025-01-01", k: int = 5) -> DataFrame:
     """The first ``k`` by title (then rental_id) of open rentals begun before ``as_of``."""
     cat = catalog(spark, source)
-    open_rentals = (
-        cat.table("rental")
-        .filter(F.col("return_date").isNull() & (F.col("rental_date") < instant(as_of)))
-        .select("rental_id", "customer_id", "inventory_id")
-        .dropDuplicates(["rental_id"])
+    open_rentals = cat.rentals(
+        "customer_id", "inventory_id",
+        where=F.col("return_date").isNull() & (F.col("rental_date") < instant(as_of)),
     )
     rows = (
         open_rentals.join(

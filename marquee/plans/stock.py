@@ -137,11 +137,8 @@ def customer_balance(spark: SparkSession, source, as_of: str = AS_OF) -> DataFra
     copies = cat.inventory.select("inventory_id", "film_id").join(
         cat.film.select("film_id", "rental_rate", "rental_duration"), "film_id"
     )
-    rentals = (
-        cat.table("rental")
-        .filter(F.col("rental_date") <= t)
-        .select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
-        .dropDuplicates(["rental_id"])
+    rentals = cat.rentals(
+        "customer_id", "inventory_id", "rental_date", "return_date", where=F.col("rental_date") <= t
     )
     late_days = F.greatest(
         F.coalesce(
@@ -297,11 +294,8 @@ def overdue_late_fees(spark: SparkSession, source, as_of: str = AS_OF, fee_per_d
     durations = cat.inventory.select("inventory_id", "film_id").join(
         cat.film.select("film_id", "rental_duration"), "film_id"
     )
-    rentals = (
-        cat.table("rental")
-        .filter(F.col("rental_date") < t)
-        .select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
-        .dropDuplicates(["rental_id"])
+    rentals = cat.rentals(
+        "customer_id", "inventory_id", "rental_date", "return_date", where=F.col("rental_date") < t
     )
     is_open = F.col("return_date").isNull() | (F.col("return_date") > t)
     end = F.when(is_open, t).otherwise(F.col("return_date"))

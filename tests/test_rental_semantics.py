@@ -192,3 +192,18 @@ def test_multiset_equality_counts_repeats(spark):
     )
     got = {x.customer_id: x.equal for x in vectors.rentals_paid_multiset_equal(spark, src).collect()}
     assert got == {1: True, 2: False, 3: False}
+
+
+def test_declared_unique_rentals_skip_dedup_with_same_answer(spark, sf001):
+    from marquee.catalog import Catalog
+
+    clean = spark.read.parquet(f"{sf001}/rental.parquet").dropDuplicates(["rental_id"])
+    tables = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in
+              ("renter", "inventory", "film", "film_category", "film_actor", "actor", "payment")}
+    declared = Catalog(spark, {**tables, "rental": clean}, unique_rentals=True)
+    for query in (rental.top_category_hours_by_city, rental.top_actors_by_rentals, stock.customer_balance):
+        fast = query(spark, declared)
+        plan = fast._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, fast.collect()), key=repr) == sorted(
+            map(tuple, query(spark, sf001).collect()), key=repr)
+        assert plan.count("Aggregate [rental_id") <= 1
