@@ -379,25 +379,25 @@ FROM renter c LEFT JOIN a USING (customer_id) LEFT JOIN p USING (customer_id)
 
 
 def monthly_category_revenue(spark: SparkSession, source) -> DataFrame:
-    """Payment totals and counts per UTC calendar month and film category."""
+    """Payment totals and counts per UTC calendar month and film category.
+
+    Payments join the de-duplicated rentals on rental_id directly (a rental has about one
+    payment, so summing per rental first would only add a shuffle), then totals are summed per
+    (film, month) before the category bridge is joined.
+    """
     cat = catalog(spark, source)
-    per_rental = cat.payment.groupBy("rental_id", utc_month_start("payment_date").alias("month")).agg(
-        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments")
+    payments = cat.payment.select("rental_id", utc_month_start("payment_date").alias("month"), "amount")
+    per_film = (
+        payments.join(cat.rentals("inventory_id"), "rental_id")
+        .join(cat.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id", "month")
+        .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+        .join(cat.film.select("film_id"), "film_id", "left_semi")
     )
-
-    def roll(df, key):
-        return df.groupBy(key, "month").agg(
-            F.sum("total").alias("total"), F.sum("payments").alias("payments")
-        )
-
-    per_film = roll(
-        per_rental.join(cat.rentals("inventory_id"), "rental_id").join(
-            cat.inventory.select("inventory_id", "film_id"), "inventory_id"
-        ),
-        "film_id",
-    ).join(cat.film.select("film_id"), "film_id", "left_semi")
-    per_category = roll(
-        per_film.join(cat.film_category.select("film_id", "category"), "film_id"), "category"
+    per_category = (
+        per_film.join(cat.film_category.select("film_id", "category"), "film_id")
+        .groupBy("month", "category")
+        .agg(F.sum("total").alias("total"), F.sum("payments").alias("payments"))
     )
     return per_category.select(
         "month",
