@@ -133,6 +133,11 @@ def ordered_scan(
     spark = df.sparkSession
     checkpoint_root(spark)
     group, order = list(group), list(order)
+    # Instants cross into Python as epoch microseconds: no session-time-zone conversion, so a
+    # wall-clock time inside a daylight-saving fold cannot shift, and int64 is cheaper to move.
+    instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    original = df
+    df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
     fields = list(df.schema.fields) + [
@@ -204,12 +209,20 @@ def ordered_scan(
 
     joined = local.join(carry, "_pid")
     head_cont = F.col("_head") & F.col("_cont")
-    result = [*df.columns, (F.col("_lpos") + F.when(head_cont, F.col("_pos_off")).otherwise(0)).alias("pos")]
+
+    def restored(c):
+        return F.timestamp_micros(F.col(c)).alias(c) if c in instants else F.col(c)
+
+    result = [
+        *[restored(c) for c in original.columns],
+        (F.col("_lpos") + F.when(head_cont, F.col("_pos_off")).otherwise(0)).alias("pos"),
+    ]
     if weight is not None:
         result.append((F.col("_lw") + F.when(head_cont, F.col("_w_off")).otherwise(0)).alias("offset"))
     if value is not None:
+        prev = F.when(head_cont & (F.col("_lpos") == 0), F.col("_plv")).otherwise(F.col("_lprev"))
         result += [
-            F.when(head_cont & (F.col("_lpos") == 0), F.col("_plv")).otherwise(F.col("_lprev")).alias("prev"),
+            (F.timestamp_micros(prev) if value in instants else prev).alias("prev"),
             (F.col("_lrun") + F.when(head_cont, F.col("_run_off")).otherwise(0)).alias("run"),
         ]
     return joined.select(*result)

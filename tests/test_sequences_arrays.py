@@ -128,3 +128,17 @@ def test_ordered_scan_carries_state_across_arrow_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = {k: (*v, 2 * v[0]) for k, v in _brute(rows).items()}
     assert got == want
+
+
+def test_ordered_scan_keeps_instants_in_a_daylight_saving_fold(spark):
+    fold = datetime.datetime(2024, 11, 3, 5, 53, 20, tzinfo=datetime.timezone.utc)  # 01:53 twice in New York
+    df = spark.createDataFrame([(1, fold, 1), (1, fold + datetime.timedelta(hours=1), 2)], "g long, t timestamp, id long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = ordered_scan(df, ["g"], ["t", "id"], "t").select(
+            "id", F.unix_micros("t").alias("t"), F.unix_micros("prev").alias("prev")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    micros = int(fold.timestamp()) * 1_000_000
+    assert sorted(tuple(x) for x in got) == [(1, micros, None), (2, micros + 3_600_000_000, micros)]
