@@ -45,3 +45,11 @@ def test_create_tables_if_absent(spark, tmp_path):
     assert spark.read.parquet(paths["rooms"]).count() == 0
     assert spark.read.parquet(paths["students"]).columns == ["students_id", "name", "birthday", "sex", "room_id"]
     assert STUDENTS_RAW.names[0] == "id"
+
+
+def test_command_line_runs_a_job_by_name(spark, data_root, tmp_path, capsys):
+    from marquee.__main__ import main
+
+    out = tmp_path / "cats"
+    main(["films_per_category", f"{data_root}/sf0.01", "--output", str(out), "--format", "json"])
+    assert spark.read.json(str(out)).count() == 16
