@@ -293,8 +293,8 @@ def delete_rooms(
     """Delete the ``deleted`` rooms (column rooms_id), clear their students' room, write both
     tables under ``target`` and return the updated students table."""
     kept, cleared = delete_set_null(rooms, students, deleted, "rooms_id", "room_id")
-    kept.write.mode("overwrite").parquet(os.path.join(target, "rooms"))
-    cleared.write.mode("overwrite").parquet(os.path.join(target, "students"))
+    kept.write.mode("errorifexists").parquet(os.path.join(target, "rooms"))
+    cleared.write.mode("errorifexists").parquet(os.path.join(target, "students"))
     return spark.read.schema(STUDENTS_SCHEMA).parquet(os.path.join(target, "students"))
 
 

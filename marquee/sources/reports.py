@@ -18,10 +18,10 @@ def export_report(df: DataFrame, path: str, fmt: str = "json") -> str:
     """
     out = df
     if fmt == "json":
-        out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        out.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     elif fmt == "xml":
         (
-            out.write.mode("overwrite")
+            out.write.mode("errorifexists")
             .format("xml")
             .option("rootTag", "Report")
             .option("rowTag", "Row")

@@ -138,3 +138,35 @@ def test_open_copies_and_daily_revenue_streams(spark, tmp_path):
     rev = {(str(x.day), x.store_id): (x.total, x.payments) for x in
            pay_stream.read_daily_store_revenue(spark, plog).collect()}
     assert rev == {("2024-01-02", 3): (Decimal("3.00"), 2), ("2024-01-01", 3): (Decimal("1.50"), 1)}
+
+
+def test_category_sales_refresh_keeps_latest_version(spark, tmp_path):
+    target = str(tmp_path / "sales")
+    storage.create_category_sales(spark, target)
+    assert storage.read_category_sales(spark, target).count() == 0
+    src = frames(
+        spark,
+        film_category=[(10, 1, "A", T0)],
+        inventory=[(100, 10, 1, T0)],
+        rental=[r(1, T0, 100, 1)],
+        payment=[(1, 1, 1, 1, Decimal("2.00"), T0)],
+    )
+    first = storage.category_sales_refresh(spark, src, target).collect()
+    src["payment"] = spark.createDataFrame([(1, 1, 1, 1, Decimal("5.00"), T0)], PAYMENT)
+    second = storage.category_sales_refresh(spark, src, target).collect()
+    assert [tuple(x) for x in first] == [("A", Decimal("2.00"))]
+    assert [tuple(x) for x in second] == [("A", Decimal("5.00"))]
+
+
+def test_jobs_refuse_to_replace_existing_targets(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    existing = tmp_path / "taken"
+    existing.mkdir()
+    (existing / "keep.txt").write_text("data a caller already had")
+    src = frames(spark, renter=[renter(1)])
+    updates = spark.createDataFrame([(1, 1)], "customer_id bigint, active int")
+    with pytest.raises(AnalysisException):
+        storage.stamp_renters(spark, src, updates, instant("2025-01-01T00:00:00Z"), str(existing))
+    assert (existing / "keep.txt").exists()
