@@ -103,7 +103,7 @@ def accept_students(raw_students: DataFrame, room_ids: DataFrame) -> tuple[DataF
         .when(F.col("_known").isNull(), F.lit("unknown room"))
         .when(F.col("birthday").isNotNull() & F.col("bday").isNull(), F.lit("invalid birthday"))
         .when(F.length("name") > MAX_NAME_LENGTH, F.lit("name too long"))
-        .when(F.length("sex") > 1, F.lit("sex longer than one character"))
+        .when(F.length("sex") != 1, F.lit("sex is not one character"))
     )
     marked = s.withColumn("reason", reason)
     accepted = marked.filter(F.col("reason").isNull()).select(
@@ -171,7 +171,7 @@ students_ok AS (
     AND (birthday IS NULL OR (regexp_matches(birthday, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$')
          AND TRY_CAST(substring(birthday, 1, 10) AS DATE) IS NOT NULL))
     AND (name IS NULL OR length(name) <= 50)
-    AND (sex IS NULL OR length(sex) <= 1))
+    AND (sex IS NULL OR length(sex) = 1))
 """
 
 DORMITORY_LOAD_SQL = _ACCEPT_SQL + "SELECT * FROM students_ok"

@@ -30,6 +30,7 @@ def delivery(spark):
             ("12", "Gus", None, "MM", "3", 8),
             ("13", "Hal", "1990-06-01", "M", "3", 9),
             ("14", None, None, None, "10", 10),
+            ("15", "Ivy", None, "", "10", 11),  # empty sex is not one character
         ],
         STUDENTS,
     )
@@ -48,6 +49,7 @@ def test_load_keeps_first_records_and_quarantines(spark, delivery, tmp_path):
     assert reasons[("students", 4)] == "invalid birthday"
     assert reasons[("students", 7)] == "unknown room"
     assert reasons[("rooms", 3)] == "id is not a number"
+    assert reasons[("students", 11)] == "sex is not one character"
     # A repeated run changes nothing.
     again = dormitory.dormitory_load(spark, delivery, target)
     assert again.count() == 4
