@@ -73,3 +73,41 @@ def sorted_positions(df: DataFrame, value: str) -> DataFrame:
     return chunks.repartition("lo").select(
         F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("pos"), F.col(value).alias("x")
     )
+
+
+def ranked_percentiles(df: DataFrame, group: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group for columns of any cardinality.
+
+    Unlike ``percentile_grid``, nothing holds a group's distinct values in memory: values are
+    counted, each distinct value gets its starting rank from a distributed ordered scan, and
+    the two ranks around (n - 1) p are found with a join on the group plus a rank-interval
+    condition.  Returns group columns, ``p`` (the fraction) and ``value`` (double).
+    """
+    from marquee.operators.sequence import ordered_scan
+
+    group = list(group)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = ordered_scan(counts, group, [value], weight="n").select(
+        *group, F.col(value).cast("double").alias("_v"), F.col("offset").alias("_lo_rank"),
+        (F.col("offset") + F.col("n")).alias("_hi_rank"),
+    )
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("_total"))
+    points = F.array(*[F.lit(float(p)) for p in fractions])
+    targets = (
+        totals.select(*group, "_total", F.explode(points).alias("p"))
+        .withColumn("_pos", (F.col("_total") - 1).cast("double") * F.col("p"))
+        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
+        .select(*group, "p", "_frac",
+                F.explode(F.array(
+                    F.struct(F.lit(0).alias("side"), F.floor("_pos").cast("long").alias("rank")),
+                    F.struct(F.lit(1).alias("side"), F.ceil("_pos").cast("long").alias("rank")),
+                )).alias("_t"))
+        .select(*group, "p", "_frac", "_t.side", "_t.rank")
+    )
+    cond = (F.col("rank") >= F.col("_lo_rank")) & (F.col("rank") < F.col("_hi_rank"))
+    joined = targets.join(ranked, group, "inner").filter(cond) if group else targets.crossJoin(ranked).filter(cond)
+    both = joined.groupBy(*group, "p", "_frac").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_b"),
+    )
+    return both.select(*group, "p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("value"))

@@ -68,3 +68,26 @@ def test_run_length_decodes_to_input(spark, stores, parts):
     assert decoded == [stores[i] for i in sorted(range(len(stores)), key=lambda i: (1 + i % 28, i // 28, i))]
     assert all(a.store_id != b.store_id for a, b in zip(sorted(runs, key=lambda x: x.run_no),
                                                        sorted(runs, key=lambda x: x.run_no)[1:]))
+
+
+@pytest.mark.parametrize("parts", [2, 7])
+def test_ranked_percentiles_match_numpy(spark, parts):
+    from marquee.operators.stats import ranked_percentiles
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", float(x)) for x in rng.normal(0, 100, 3000)]  # many distinct values in one group
+    rows += [("small", float(x)) for x in rng.integers(0, 5, 11)] + [("one", 7.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    fractions = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = {(x.g, x.p): x.value for x in ranked_percentiles(df, ["g"], "x", fractions).collect()}
+        overall = {x.p: x.value for x in ranked_percentiles(df, [], "x", fractions).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for g in ("hot", "small", "one"):
+        values = np.array([x for k, x in rows if k == g and x is not None])
+        for p in fractions:
+            assert got[(g, p)] == pytest.approx(np.percentile(values, 100 * p), rel=1e-12, abs=1e-9), (g, p)
+    everything = np.array([x for _, x in rows if x is not None])
+    assert [overall[p] for p in fractions] == pytest.approx(list(np.percentile(everything, [100 * p for p in fractions])))
