@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +39,22 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema)
         .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
         .select(*schema.names)
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful stream with ``n`` state partitions (fixed for the life of its checkpoint).
+
+    Spark takes the count from ``spark.sql.shuffle.partitions`` when a query first starts; the
+    setting is changed only around the start call and then restored.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.time import utc_date
 from marquee.operators.joins import bounded_broadcast
 from marquee.schemas import PAYMENT_SCHEMA
-from marquee.streaming.changelog import changelog_writer, latest_versions
+from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
 
 # The staff roster is fixed; the stream-static join broadcasts at most this many staff rows.
 MAX_STAFF_ROWS = 100_000
@@ -27,7 +27,7 @@ DAILY_REVENUE_SCHEMA = T.StructType(
 
 def start_daily_store_revenue(
     spark: SparkSession, landing: str, staff: DataFrame, log: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = 1, available_now: bool = True, partitions: int | None = None,
 ) -> StreamingQuery:
     """Sum payments per (UTC day, store of the paying staff member) as payments arrive.
 
@@ -53,7 +53,8 @@ def start_daily_store_revenue(
         .foreachBatch(changelog_writer(log))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_daily_store_revenue(spark: SparkSession, log: str) -> DataFrame:

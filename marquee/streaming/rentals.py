@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import RENTAL_SCHEMA
-from marquee.streaming.changelog import changelog_writer, latest_versions
+from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
 
 OPEN_COPIES_SCHEMA = T.StructType(
     [
@@ -35,10 +35,13 @@ def rental_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
 
 def start_rental_ingest(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1,
-    available_now: bool = True,
+    available_now: bool = True, partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each rental_id once to the Parquet table ``sink``.
 
+    ``partitions`` sets the number of state partitions on the first start (see
+    ``state_partitions``); a restart keeps the count stored in the checkpoint.
+
     Copies of a rental may arrive in different batches or long after the first, and late rows
     are never dropped, so the seen rental_ids are kept in the state store without a watermark
     (one small entry per rental; use the RocksDB state store provider for large tables).  The
@@ -48,7 +51,8 @@ def start_rental_ingest(
     stream = rental_stream(spark, landing, files_per_batch).dropDuplicates(["rental_id"])
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start(sink)
+    with state_partitions(spark, partitions):
+        return writer.start(sink)
 
 
 def read_ingested_rentals(spark: SparkSession, sink: str) -> DataFrame:
@@ -57,7 +61,7 @@ def read_ingested_rentals(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_open_copies(
     spark: SparkSession, landing: str, log: str, checkpoint: str, files_per_batch: int = 1,
-    available_now: bool = True,
+    available_now: bool = True, partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintain, per copy, the customer and date of its latest open rental.
 
@@ -79,7 +83,8 @@ def start_open_copies(
         .foreachBatch(changelog_writer(log))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_open_copies(spark: SparkSession, log: str) -> DataFrame:

@@ -170,3 +170,13 @@ def test_jobs_refuse_to_replace_existing_targets(spark, tmp_path):
     with pytest.raises(AnalysisException):
         storage.stamp_renters(spark, src, updates, instant("2025-01-01T00:00:00Z"), str(existing))
     assert (existing / "keep.txt").exists()
+
+
+def test_stream_state_partitions_are_set_only_for_the_start(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    _land(spark, [r(1, T0, 1, 1), r(1, T0, 1, 1)], RENTAL, landing, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rental_stream.start_rental_ingest(spark, landing, sink, ckpt, partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert os.path.isdir(os.path.join(ckpt, "state", "0", "2")) and not os.path.isdir(os.path.join(ckpt, "state", "0", "3"))
+    assert [x.rental_id for x in rental_stream.read_ingested_rentals(spark, sink).collect()] == [1]
