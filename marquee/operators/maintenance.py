@@ -133,3 +133,18 @@ def assign_surrogate_keys(df: DataFrame, key: str, order: str, after: Column) ->
 def create_table_if_absent(spark: SparkSession, path: str, schema) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one is stored there."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
+def conform_with_defaults(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Shape ``df`` to a table's ``schema`` for insertion: columns are cast to the declared types,
+    and columns the rows omit take their default (a value or a Column) or null."""
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name)
+        else:
+            d = defaults.get(field.name)
+            c = d if isinstance(d, Column) else F.lit(d)
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -53,3 +53,17 @@ def test_command_line_runs_a_job_by_name(spark, data_root, tmp_path, capsys):
     out = tmp_path / "cats"
     main(["films_per_category", f"{data_root}/sf0.01", "--output", str(out), "--format", "json"])
     assert spark.read.json(str(out)).count() == 16
+
+
+def test_omitted_columns_take_defaults(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.maintenance import conform_with_defaults
+    from marquee.schemas import SCHEMAS
+
+    rows = spark.createDataFrame([(1, "Ann", "Lee", "7")], "customer_id bigint, first_name string, last_name string, store_id string")
+    out = conform_with_defaults(rows, SCHEMAS["renter"], {"activebool": True, "active": 1,
+                                                        "create_date": F.to_date(F.lit("2025-01-01"))})
+    row = out.first()
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in SCHEMAS["renter"]]
+    assert (row.store_id, row.activebool, row.active, str(row.create_date), row.email) == (7, True, 1, "2025-01-01", None)
