@@ -4,7 +4,7 @@ An aggregation in update mode emits, per micro-batch, the new value of every key
 Each batch is written to its own ``batch_id=<n>`` folder with overwrite, so a batch replayed
 after a failure replaces itself instead of adding rows.  The current table is the latest
 version of each key, read with one aggregate (``max_by`` over batch_id), never by rewriting
-the whole table per batch.
+the whole table per batch; ``compact_changelog`` snapshots it so later reads skip old batches.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def changelog_writer(path: str):
@@ -26,21 +28,69 @@ def changelog_writer(path: str):
     return write
 
 
+def _snapshots_dir(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _versioned(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
+    """All stored versions (rows with ``batch_id``): the newest snapshot, if any, plus the
+    change-log batches after it (older batches are pruned by their ``batch_id`` folder)."""
+    versioned = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    empty = spark.createDataFrame([], versioned)
+    try:
+        snaps = spark.read.schema(
+            T.StructType(versioned.fields + [T.StructField("upto", T.LongType())])
+        ).parquet(_snapshots_dir(path))
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        snaps, upto = None, None
+    try:
+        log = spark.read.schema(versioned).parquet(path)
+    except AnalysisException:
+        log = empty
+    if upto is None:
+        return log
+    snapshot = snaps.filter(F.col("upto") == upto).drop("upto")
+    return snapshot.unionByName(log.filter(F.col("batch_id") > upto))
+
+
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
     """Current table of a change log: for every key, the row from its latest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    versions = _versioned(spark, path, keys, schema)
     others = [c for c in schema.names if c not in keys]
     return (
-        log.groupBy(*keys)
+        versions.groupBy(*keys)
         .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
         .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
         .select(*schema.names)
     )
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema) -> int | None:
+    """Write the current table as a snapshot covering every batch logged so far.
+
+    Later reads start from the newest snapshot and only scan batches after it.  Nothing is
+    deleted; removing old batch folders is left to the table's retention policy.  Returns the
+    last batch id covered, or None when nothing was logged yet.
+    """
+    versions = _versioned(spark, path, keys, schema)
+    upto = versions.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    others = [c for c in schema.names if c not in keys]
+    current = (
+        versions.groupBy(*keys)
+        .agg(F.max_by(F.struct(*others, "batch_id"), F.col("batch_id")).alias("_v"))
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*others, "batch_id"]])
+    )
+    target = os.path.join(_snapshots_dir(path), f"upto={upto}")
+    try:
+        current.write.mode("errorifexists").parquet(target)
+    except AnalysisException:
+        pass  # this batch range is already compacted
+    return upto
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
     """Start a stateful stream with ``n`` state partitions (fixed for the life of its checkpoint).

@@ -180,3 +180,22 @@ def test_stream_state_partitions_are_set_only_for_the_start(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert os.path.isdir(os.path.join(ckpt, "state", "0", "2")) and not os.path.isdir(os.path.join(ckpt, "state", "0", "3"))
     assert [x.rental_id for x in rental_stream.read_ingested_rentals(spark, sink).collect()] == [1]
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, tmp_path):
+    from marquee.streaming.changelog import compact_changelog
+
+    landing, log, ckpt = (str(tmp_path / n) for n in ("landing", "log", "ckpt"))
+    _land(spark, [r(1, ts(2024, 1, 2), 10, 5), r(2, ts(2024, 1, 1), 11, 6)], RENTAL, landing, 0)
+    _land(spark, [r(3, ts(2024, 1, 3), 10, 7)], RENTAL, landing, 1)
+    rental_stream.start_open_copies(spark, landing, log, ckpt).awaitTermination()
+    schema = rental_stream.OPEN_COPIES_SCHEMA
+    before = sorted(map(tuple, rental_stream.read_open_copies(spark, log).collect()))
+    assert compact_changelog(spark, log, ["inventory_id"], schema) == 1
+    assert sorted(map(tuple, rental_stream.read_open_copies(spark, log).collect())) == before
+    _land(spark, [r(4, ts(2024, 1, 4), 11, 8)], RENTAL, landing, 2)
+    rental_stream.start_open_copies(spark, landing, log, ckpt).awaitTermination()
+    got = {x.inventory_id: x.customer_id for x in rental_stream.read_open_copies(spark, log).collect()}
+    assert got == {10: 7, 11: 8}
+    assert compact_changelog(spark, log, ["inventory_id"], schema) == 2
+    assert {x.inventory_id: x.customer_id for x in rental_stream.read_open_copies(spark, log).collect()} == got
