@@ -22,7 +22,7 @@ from marquee.operators.maintenance import (
     read_if_exists,
 )
 from marquee.session import fresh_dir
-from marquee.sources.raw import ROOMS_RAW, STUDENTS_RAW, read_declared
+from marquee.sources.raw import ROOMS_RAW, STUDENTS_RAW, read_declared, read_json_records
 from marquee.sources.reports import export_report
 
 AS_OF = "2025-01-01"
@@ -115,6 +115,15 @@ def accept_students(raw_students: DataFrame, room_ids: DataFrame) -> tuple[DataF
     return accepted, rejected
 
 
+def json_delivery(spark: SparkSession, rooms_path: str, students_path: str) -> dict[str, DataFrame]:
+    """Raw rooms and students from JSON arrays (ids as numbers or text), usable as ``source``
+    of every dormitory job; ``record_no`` follows file order."""
+    return {
+        "rooms": read_json_records(spark, rooms_path, ROOMS_RAW),
+        "students": read_json_records(spark, students_path, STUDENTS_RAW),
+    }
+
+
 def accepted_tables(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
     """Accepted (rooms, students) of a delivery, without writing anything."""
     rooms, _ = accept_rooms(read_declared(spark, source, "rooms", ROOMS_RAW))

@@ -67,3 +67,17 @@ def test_omitted_columns_take_defaults(spark):
     row = out.first()
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in SCHEMAS["renter"]]
     assert (row.store_id, row.activebool, row.active, str(row.create_date), row.email) == (7, True, 1, "2025-01-01", None)
+
+
+def test_json_delivery_feeds_the_report(spark, tmp_path):
+    rooms = tmp_path / "rooms.json"
+    students = tmp_path / "students.json"
+    # Made-up dormitory records.
+    rooms.write_text(json.dumps([{"id": 1, "name": "Blue"}, {"id": "2", "name": "Blue"}, {"id": 3, "name": "Red"}]))
+    students.write_text(json.dumps([
+        {"id": 1, "name": "Ann", "birthday": "2001-05-06T00:00:00", "sex": "F", "room": 1},
+        {"id": "2", "name": "Bo", "birthday": "2002-01-01", "sex": "M", "room": "2"},
+    ]))
+    delivery = dormitory.json_delivery(spark, str(rooms), str(students))
+    report = dormitory.dormitory_report_export(spark, delivery, str(tmp_path / "out"))
+    assert sorted(map(tuple, report.collect())) == [("Blue", 2), ("Red", 0)]
