@@ -81,3 +81,20 @@ def test_json_delivery_feeds_the_report(spark, tmp_path):
     delivery = dormitory.json_delivery(spark, str(rooms), str(students))
     report = dormitory.dormitory_report_export(spark, delivery, str(tmp_path / "out"))
     assert sorted(map(tuple, report.collect())) == [("Blue", 2), ("Red", 0)]
+
+
+def test_census_csv_into_typed_table(spark, tmp_path):
+    from marquee.plans.storage import census_csv_delivery, census_ingest
+
+    path = tmp_path / "adult.csv"
+    # Made-up census rows in the delivered layout.
+    path.write_text(
+        "age,workclass,fnlwgt,education,education-num,marital-status,occupation,relationship,race,sex,"
+        "capital-gain,capital-loss,hours-per-week,native-country,salary\n"
+        "39, State-gov, 77516, Bachelors, 13, Never-married, Adm-clerical, Not-in-family, White, Male, 2174, 0, 40,"
+        " United-States, <=50K\n"
+        "50, ?, 83311, Bachelors, 13, Married-civ-spouse, ?, Husband, White, Male, 0, 0, 13, ?, >50K\n"
+    )
+    out = census_ingest(spark, census_csv_delivery(spark, str(path)), str(tmp_path / "typed")).orderBy("age").collect()
+    assert [(x.age, x.workclass, x.occupation, x.native_country, x.salary, x.hours_per_week) for x in out] == [
+        (39, "State-gov", "Adm-clerical", "United-States", "<=50K", 40), (50, None, None, None, ">50K", 13)]
