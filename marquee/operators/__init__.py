@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: ordered scans over skewed groups, statistics, ranking,
+integrity checks and table maintenance."""

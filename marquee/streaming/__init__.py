@@ -1,0 +1 @@
+"""Structured Streaming jobs over rental and payment deliveries, with restartable outputs."""
