@@ -1,4 +1,4 @@
-"""More rental jobs on hand-made tables: summaries, late fees, store reports, vectors."""
+"""More rental jobs on hand-made tables (all values made up): summaries, late fees, store reports, vectors."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Rental questions on hand-made tables: ties, nulls, duplicates and missing links."""
+"""Rental questions on hand-made tables (all values made up): ties, nulls, duplicates and missing links."""
 
 from decimal import Decimal
 

@@ -1,4 +1,4 @@
-"""Sequence and array operators: known answers, laws and independence from partitioning."""
+"""Sequence and array operators on made-up rows: known answers, laws and independence from partitioning."""
 
 import datetime
 import random
