@@ -4,6 +4,8 @@ import datetime
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import exact_product, matches_patterns, negate_between, not_constant, zero_first_max
@@ -142,3 +144,27 @@ def test_ordered_scan_keeps_instants_in_a_daylight_saving_fold(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     micros = int(fold.timestamp()) * 1_000_000
     assert sorted(tuple(x) for x in got) == [(1, micros, None), (2, micros + 3_600_000_000, micros)]
+
+
+def test_bounded_broadcast_only_within_its_bound(spark):
+    from marquee.operators.joins import bounded_broadcast
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    small = spark.range(3)
+    assert hinted(bounded_broadcast(small, 3))
+    assert not hinted(bounded_broadcast(small, 2))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5), st.one_of(st.none(), st.integers(0, 2))),
+                  min_size=0, max_size=60),
+    parts=st.integers(1, 7),
+)
+def test_ordered_scan_property(spark, rows, parts):
+    data = [(g, t, i, v) for i, (g, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g long, t long, id long, v long")
+    got = {x.id: (x.pos, x.prev, x.run) for x in ordered_scan(df, ["g"], ["t", "id"], "v", parts).collect()}
+    assert got == _brute(data)
