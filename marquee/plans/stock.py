@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import catalog
@@ -461,3 +461,62 @@ SELECT customer_id, payment_id, payment_date, amount,
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,2) AS running_total
 FROM payment
 """
+
+
+def store_daily_rentals_out(spark: SparkSession, source) -> DataFrame:
+    """Per store and UTC day: how many rentals of the store's copies were out at the end of it.
+
+    A rental is out at the end of day D when it began before D + 1 and was not returned before
+    D + 1 (open rentals stay out).  Each rental becomes two events, +1 on its first day out and
+    -1 on its return day, summed per (store, day); a running sum per store over days gives the
+    count (a return stored before the rental's day means it was never out and adds nothing).
+    That window holds one row per calendar day of a store, bounded by the calendar
+    rather than by the number of rentals.  Days from each store's first event to its last
+    event are listed, plus zero-change days in between.
+    """
+    cat = catalog(spark, source)
+    rentals = cat.rentals("inventory_id", "rental_date", "return_date").join(
+        cat.inventory.select("inventory_id", "store_id"), "inventory_id"
+    )
+    start = utc_date("rental_date")
+    end = utc_date("return_date")
+    # A return stored on an earlier day than the rental means the rental was never out.
+    rentals = rentals.filter(F.col("return_date").isNull() | (end >= start))
+    events = rentals.select(
+        "store_id",
+        F.explode(
+            F.array(
+                F.struct(start.alias("day"), F.lit(1).alias("delta")),
+                F.struct(end.alias("day"), F.lit(-1).alias("delta")),
+            )
+        ).alias("e"),
+    ).filter(F.col("e.day").isNotNull())
+    per_day = events.groupBy("store_id", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
+    span = per_day.groupBy("store_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = span.select("store_id", F.explode(F.sequence("lo", "hi")).alias("day"))
+    w = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        days.join(per_day, ["store_id", "day"], "left")
+        .withColumn("rentals_out", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint"))
+        .select("store_id", "day", "rentals_out")
+    )
+
+
+STORE_DAILY_RENTALS_OUT_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental
+           WHERE return_date IS NULL
+              OR (return_date AT TIME ZONE 'UTC')::DATE >= (rental_date AT TIME ZONE 'UTC')::DATE),
+e AS (
+  SELECT i.store_id, (r.rental_date AT TIME ZONE 'UTC')::DATE AS day, 1 AS delta
+  FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+  UNION ALL
+  SELECT i.store_id, (r.return_date AT TIME ZONE 'UTC')::DATE, -1
+  FROM r JOIN inventory i ON i.inventory_id = r.inventory_id WHERE r.return_date IS NOT NULL),
+d AS (SELECT store_id, day, sum(delta) AS delta FROM e GROUP BY 1, 2),
+s AS (SELECT store_id, min(day) AS lo, max(day) AS hi FROM d GROUP BY 1),
+days AS (SELECT store_id, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM s)
+SELECT days.store_id, days.day,
+  (sum(coalesce(d.delta, 0)) OVER (PARTITION BY days.store_id ORDER BY days.day
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS rentals_out
+FROM days LEFT JOIN d USING (store_id, day)
+"""

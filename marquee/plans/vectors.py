@@ -345,3 +345,28 @@ g AS (SELECT *, sum(chg) OVER (PARTITION BY customer_id ORDER BY rental_date, re
 SELECT customer_id, run_no::BIGINT AS run_no, min(store_id) AS store_id, count(*)::BIGINT AS run_length
 FROM g GROUP BY customer_id, run_no
 """
+
+
+def renter_rental_gaps(spark: SparkSession, source, min_days: int = 30) -> DataFrame:
+    """Rentals that start more than ``min_days`` whole days after the renter's previous rental
+    (in rental_date, rental_id order) was returned; an open previous rental leaves no gap.
+
+    The previous rental's return time comes from the distributed ordered scan, so the walk-in
+    account's long history is split across tasks.
+    """
+    cat = catalog(spark, source)
+    rentals = cat.rentals("customer_id", "rental_date", "return_date")
+    scanned = ordered_scan(rentals, ["customer_id"], ["rental_date", "rental_id"], "return_date")
+    gap = whole_days_between(F.col("prev"), F.col("rental_date"))
+    return scanned.filter(gap > min_days).select(
+        "customer_id", "rental_id", "rental_date", F.col("prev").alias("previous_return"), gap.alias("gap_days")
+    )
+
+
+RENTER_RENTAL_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, customer_id, rental_date, return_date FROM rental),
+p AS (SELECT *, lag(return_date) OVER (PARTITION BY customer_id ORDER BY rental_date, rental_id) AS prev FROM r),
+g AS (SELECT customer_id, rental_id, rental_date, prev AS previous_return,
+        floor((epoch_us(rental_date) - epoch_us(prev)) / 86400000000.0)::BIGINT AS gap_days FROM p)
+SELECT * FROM g WHERE gap_days > 30
+"""

@@ -98,3 +98,32 @@ def test_store_pairs_cover_every_ordered_pair(spark):
     assert len(pairs) == 9 and pairs[(1, 2)] == ([2, 1, 1], [1, 1, 0]) and pairs[(3, 3)] == ([0, 0, 0], [0, 0, 0])
     dist = {(x.store_i, x.store_j): x.distance for x in vectors.store_weekday_distances(spark, src).collect()}
     assert dist[(1, 1)] == 0.0 and dist[(1, 2)] == pytest.approx(2 ** 0.5) and len(dist) == 9
+
+
+def test_store_daily_rentals_out_counts_end_of_day(spark):
+    src = frames(
+        spark,
+        inventory=[(100, 10, 1, T0)],
+        rental=[
+            r(1, ts(2024, 1, 1, 10), 100, 1, ts(2024, 1, 3, 9)),  # out at the end of Jan 1 and 2
+            r(2, ts(2024, 1, 2, 8), 100, 1, ts(2024, 1, 2, 20)),  # returned the same day: never out
+            r(3, ts(2024, 1, 4, 12), 100, 1, ts(2024, 1, 2, 1)),  # stored return before rental: never out
+            r(4, ts(2024, 1, 3, 5), 100, 1),  # open from Jan 3
+        ],
+    )
+    got = {str(x.day): x.rentals_out for x in stock.store_daily_rentals_out(spark, src).collect()}
+    assert got == {"2024-01-01": 1, "2024-01-02": 1, "2024-01-03": 1}
+
+
+def test_renter_rental_gaps(spark):
+    src = frames(
+        spark,
+        rental=[
+            r(1, ts(2024, 1, 1), 1, 1, ts(2024, 1, 2)),
+            r(2, ts(2024, 3, 1), 1, 1),  # 59 days after the return
+            r(3, ts(2024, 6, 1), 1, 1, ts(2024, 6, 2)),  # previous one is still open: no gap
+            r(4, ts(2024, 7, 2, 12), 1, 1),  # 30.5 days: not more than 30
+        ],
+    )
+    got = [(x.rental_id, x.gap_days) for x in vectors.renter_rental_gaps(spark, src).collect()]
+    assert got == [(2, 59)]
