@@ -1,6 +1,7 @@
 """Stored tables, audits, search and streams on hand-made tables (all values made up)."""
 
 import os
+import time
 from decimal import Decimal
 
 from marquee.functions.time import instant
@@ -199,3 +200,18 @@ def test_changelog_compaction_keeps_the_current_table(spark, tmp_path):
     assert got == {10: 7, 11: 8}
     assert compact_changelog(spark, log, ["inventory_id"], schema) == 2
     assert {x.inventory_id: x.customer_id for x in rental_stream.read_open_copies(spark, log).collect()} == got
+
+
+def test_rental_ingest_stopped_mid_stream_resumes_exactly(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    deliveries = [[r(i, T0, 1, 1), r(i + 100, T0, 1, 1), r(1, T0, 1, 1)] for i in range(1, 7)]
+    for i, d in enumerate(deliveries):
+        _land(spark, d, RENTAL, landing, i)
+    query = rental_stream.start_rental_ingest(spark, landing, sink, ckpt, available_now=False)
+    deadline = time.monotonic() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    rental_stream.start_rental_ingest(spark, landing, sink, ckpt).awaitTermination()
+    ids = sorted(x.rental_id for x in rental_stream.read_ingested_rentals(spark, sink).collect())
+    assert ids == sorted({i for d in deliveries for i in (d[0][0], d[1][0], 1)})
