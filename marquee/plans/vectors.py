@@ -20,7 +20,7 @@ from marquee.functions.arrays import (
     zero_first_max,
 )
 from marquee.functions.time import utc_weekday_index, whole_days_between
-from marquee.operators.joins import bounded_broadcast
+from marquee.operators.joins import bounded_broadcast, ordered_pairs
 from marquee.operators.sequence import ordered_scan
 
 PATTERNS = ((0, 1), (1, 2))
@@ -179,11 +179,15 @@ def store_profile_vectors(spark: SparkSession, source) -> DataFrame:
 
 
 def store_vector_pairs(spark: SparkSession, source) -> DataFrame:
-    """All ordered pairs of store profile vectors, self-pairs included (n² rows of a fixed roster)."""
-    v = store_profile_vectors(spark, source)
-    left = v.select(F.col("store_id").alias("left_store"), F.col("v").alias("left_v"))
-    right = F.broadcast(v.select(F.col("store_id").alias("right_store"), F.col("v").alias("right_v")))
-    return left.crossJoin(right).select("left_store", "right_store", "left_v", "right_v")
+    """All ordered pairs of store profile vectors, self-pairs included (n² rows of a fixed roster).
+
+    The vectors are computed once and paired by ``ordered_pairs``.
+    """
+    pairs = ordered_pairs(store_profile_vectors(spark, source), "store_id", "v", MAX_STORES)
+    return pairs.select(
+        F.col("left_key").alias("left_store"), F.col("right_key").alias("right_store"),
+        F.col("left_value").alias("left_v"), F.col("right_value").alias("right_v"),
+    )
 
 
 STORE_VECTOR_PAIRS_SQL = """
@@ -214,9 +218,11 @@ def store_weekday_distances(spark: SparkSession, source) -> DataFrame:
     v = _stores(cat).join(per_store, "store_id", "left").select(
         "store_id", F.array(*[F.coalesce(F.col(f"d{d}").cast("double"), zero) for d in range(DAYS)]).alias("v")
     )
-    a = v.select(F.col("store_id").alias("store_i"), F.col("v").alias("a"))
-    b = F.broadcast(v.select(F.col("store_id").alias("store_j"), F.col("v").alias("b")))
-    return a.crossJoin(b).select("store_i", "store_j", euclidean("a", "b").alias("distance"))
+    pairs = ordered_pairs(v, "store_id", "v", MAX_STORES)
+    return pairs.select(
+        F.col("left_key").alias("store_i"), F.col("right_key").alias("store_j"),
+        euclidean("left_value", "right_value").alias("distance"),
+    )
 
 
 STORE_WEEKDAY_DISTANCES_SQL = """

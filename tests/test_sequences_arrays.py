@@ -168,3 +168,21 @@ def test_ordered_scan_property(spark, rows, parts):
     df = spark.createDataFrame(data, "g long, t long, id long, v long")
     got = {x.id: (x.pos, x.prev, x.run) for x in ordered_scan(df, ["g"], ["t", "id"], "v", parts).collect()}
     assert got == _brute(data)
+
+
+def test_ordered_pairs_computes_once_and_guards_size(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from marquee.operators.joins import ordered_pairs
+
+    df = spark.createDataFrame([(1, [1]), (2, [2]), (3, [3])], "k int, v array<int>")
+    pairs = ordered_pairs(df, "k", "v", 3)
+    assert sorted((x.left_key, x.right_key) for x in pairs.collect()) == [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ordered_pairs(df, "k", "v", 2).collect()
+
+
+def test_store_pairs_scan_each_table_once(spark, sf001):
+    text = vectors.store_weekday_distances(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("rental.parquet") == 1
