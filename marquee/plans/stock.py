@@ -468,11 +468,11 @@ def store_daily_rentals_out(spark: SparkSession, source) -> DataFrame:
 
     A rental is out at the end of day D when it began before D + 1 and was not returned before
     D + 1 (open rentals stay out).  Each rental becomes two events, +1 on its first day out and
-    -1 on its return day, summed per (store, day); a running sum per store over days gives the
-    count (a return stored before the rental's day means it was never out and adds nothing).
-    That window holds one row per calendar day of a store, bounded by the calendar
-    rather than by the number of rentals.  Days from each store's first event to its last
-    event are listed, plus zero-change days in between.
+    -1 on its return day, summed per (store, day); a running sum per store over its event days
+    gives the count (a return stored before the rental's day means it was never out and adds
+    nothing), and days between events repeat the last count.  That window holds one row per
+    event day of a store, bounded by the calendar rather than by the number of rentals.  Days
+    from each store's first event to its last event are listed.
     """
     cat = catalog(spark, source)
     rentals = cat.rentals("inventory_id", "rental_date", "return_date").join(
@@ -492,13 +492,17 @@ def store_daily_rentals_out(spark: SparkSession, source) -> DataFrame:
         ).alias("e"),
     ).filter(F.col("e.day").isNotNull())
     per_day = events.groupBy("store_id", F.col("e.day").alias("day")).agg(F.sum("e.delta").alias("delta"))
-    span = per_day.groupBy("store_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select("store_id", F.explode(F.sequence("lo", "hi")).alias("day"))
-    w = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        days.join(per_day, ["store_id", "day"], "left")
-        .withColumn("rentals_out", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint"))
-        .select("store_id", "day", "rentals_out")
+    w = Window.partitionBy("store_id").orderBy("day")
+    counted = per_day.select(
+        "store_id",
+        "day",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("rentals_out"),
+        F.lead("day").over(w).alias("next_day"),
+    )
+    # Days without events keep the count of the last event day before them.
+    last_day = F.coalesce(F.date_sub("next_day", 1), F.col("day"))
+    return counted.select(
+        "store_id", F.explode(F.sequence("day", last_day)).alias("day"), "rentals_out"
     )
 
 
