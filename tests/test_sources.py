@@ -98,3 +98,19 @@ def test_census_csv_into_typed_table(spark, tmp_path):
     out = census_ingest(spark, census_csv_delivery(spark, str(path)), str(tmp_path / "typed")).orderBy("age").collect()
     assert [(x.age, x.workclass, x.occupation, x.native_country, x.salary, x.hours_per_week) for x in out] == [
         (39, "State-gov", "Adm-clerical", "United-States", "<=50K", 40), (50, None, None, None, ">50K", 13)]
+
+
+def test_command_line_rejects_unknown_jobs_and_existing_outputs(spark, data_root, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from marquee.__main__ import main
+
+    with pytest.raises(SystemExit):
+        main(["no_such_job", f"{data_root}/sf0.01"])
+    taken = tmp_path / "taken"
+    taken.mkdir()
+    (taken / "keep.txt").write_text("existing output")
+    with pytest.raises(AnalysisException):
+        main(["films_per_category", f"{data_root}/sf0.01", "--output", str(taken)])
+    assert (taken / "keep.txt").read_text() == "existing output"
