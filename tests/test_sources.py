@@ -114,3 +114,12 @@ def test_command_line_rejects_unknown_jobs_and_existing_outputs(spark, data_root
     with pytest.raises(AnalysisException):
         main(["films_per_category", f"{data_root}/sf0.01", "--output", str(taken)])
     assert (taken / "keep.txt").read_text() == "existing output"
+
+
+def test_command_line_numeric_params(spark, data_root, tmp_path):
+    from marquee.__main__ import main, parse_value
+
+    assert (parse_value("3"), parse_value("5.00"), parse_value("2024-06-01")) == (3, 5.0, "2024-06-01")
+    out = tmp_path / "top"
+    main(["top_actors_by_rentals", f"{data_root}/sf0.01", "--param", "k=2", "--output", str(out)])
+    assert spark.read.parquet(str(out)).count() == 2
