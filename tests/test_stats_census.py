@@ -107,8 +107,9 @@ def test_census_ingest_trims_and_nulls_unknowns(spark, tmp_path):
     assert os.path.isdir(tmp_path / "census")
 
 
-def test_approximate_quartiles_within_rank_tolerance(spark, data_root):
-    path = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_within_rank_tolerance(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
     c = spark.read.parquet(f"{path}/census.parquet").filter("race is not null and sex is not null and age is not null")
     ages = {}
     for x in c.select("race", "sex", "age").collect():
@@ -123,8 +124,9 @@ def test_approximate_quartiles_within_rank_tolerance(spark, data_root):
             assert q in s[lo - 1:hi], (x.race, x.sex, k)
 
 
-def test_approximate_distinct_renters_within_tolerance(spark, data_root):
-    path = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_renters_within_tolerance(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
     rentals = spark.read.parquet(f"{path}/rental.parquet")
     inv = spark.read.parquet(f"{path}/inventory.parquet")
     per_film = rentals.join(inv, "inventory_id").groupBy("film_id").agg(F.countDistinct("customer_id").alias("e"))
