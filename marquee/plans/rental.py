@@ -1,8 +1,8 @@
 """The rental questions: rankings, revenue, stock gaps and activity over the film-rental tables.
 
-Every job aggregates the large fact tables (rental, payment) down to the key of the next join
-before joining dimensions or bridges, so a rental is never multiplied by its film's cast or
-category rows before it has been counted.
+Every job aggregates the large fact tables (rental, payment) to one row per film (or per
+city and film) before joining bridge tables, so a rental is never multiplied by its film's
+cast or category rows before it has been counted.
 """
 
 from __future__ import annotations
