@@ -29,8 +29,7 @@ from marquee.llm.frames import text_slices
 from marquee.llm.words import WHITE_SPACE, split_words
 
 SCHEMA = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
-    "ids array<int>"
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -199,16 +198,19 @@ def pack_documents(
     capacity: int = 4096,
     end_id: int = 2,
     sequences_at_once: int = 128,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
-    Returns one row per piece: its document, where it starts there, its length, its token ids and
-    their CRC-32 (as little-endian 32-bit words), the document's tokens with the closing
-    ``end_id``, its sequence and the offset there.  A null text counts as empty: one piece with the
+    Returns one row per piece: its document, where it starts there, its length, the CRC-32 of its
+    token ids (as little-endian 32-bit words), the document's tokens with the closing ``end_id``, its
+    sequence, the offset there and, unless ``with_ids`` is false, the ids themselves.  A null text counts as empty: one piece with the
     closing id alone.  Rows with equal or null doc_id are packed as separate documents.  No rows give
     no rows; columns other than doc_id and text are ignored.
     """
     at_once = capacity * sequences_at_once
+    schema = SCHEMA + ", ids array<int>" * with_ids
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
@@ -229,11 +231,11 @@ def pack_documents(
                         column.append(value)
                     offset += length
                 sequence_id += 1
-            ids = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).astype(np.int32))
-            )
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in rows), ids], names)
+            columns = [pa.array(c, pa.int64()) for c in rows]
+            if with_ids:
+                ends = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).astype(np.int32))))
+            return pa.RecordBatch.from_arrays(columns, names)
 
         held, tokens = [], 0  # (doc_id, all its ids, from, to)
         for batch in text_slices(batches, 2 << 20):
@@ -251,4 +253,4 @@ def pack_documents(
         if held:
             yield emit(held)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
