@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Documents with equal sets of word shingles are one class from the start.  Each class has
-``bands * rows`` minima: bands of whole minima propose candidates, and the low two bits of
+a few hundred minima: bands of whole minima propose candidates, and the low two bits of
 every minimum, packed into 64-bit words, estimate the similarity of a proposed pair by bit counts,
 corrected for minima that agree by chance.  Pairs that may reach the threshold are confirmed on
 the full sets.
@@ -71,9 +71,9 @@ def pack_low_bits(values: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(padded.reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
 
 
-def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+def sketches(docs: DataFrame, width: int, bands: int, rows: int, signature: int) -> DataFrame:
     """Per document: n_shingles, a digest of its shingle set, the band keys and the packed low bits."""
-    factors, shifts = hash_functions(bands * rows)
+    factors, shifts = hash_functions(max(bands * rows, signature))
     salts = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
@@ -87,10 +87,10 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 low = minima(shingles, factors, shifts)
                 key = salts
-                for part in low.reshape(bands, rows).T:
+                for part in low[: bands * rows].reshape(bands, rows).T:
                     key = mix(key * _PLACES + part)
                 keys.append(key.view(np.int64))
-                bits.append(pack_low_bits(low).view(np.int64))
+                bits.append(pack_low_bits(low[:signature]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -125,7 +125,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             sets = lists(values, np.cumsum([0, *map(len, own)]), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["id", "shingles"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     sets = (
         docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
         .mapInArrow(run, "id long, shingles array<long>")
@@ -148,7 +148,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
 
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 40, rows: int = 6, rounds: int = 2
+    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 40, rows: int = 6, signature: int = 480, rounds: int = 4
 ) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose sets of ``width``-word shingles overlap by ``percent`` or more.
 
@@ -157,23 +157,33 @@ def group_near_duplicates(
     (whether that is itself).  Texts that are null, empty or without words have no shingles and link
     with nothing.  Of rows that share a doc_id one text stands for all; rows without a doc_id are
     returned with a null component and kept.  At the default 40 bands of 6, a pair right at 80
-    percent is missed with a chance of 5 in a million.
+    percent is missed by the bands with a chance of 5 in a million and by the estimate with one of 3 in
+    100,000.
     """
     unique = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = stored(sketches(unique, width, bands, rows), "sketches")
+    sketched = stored(sketches(unique, width, bands, rows, signature), "sketches")
     known = sketched.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = stored(
         known.groupBy("digest").agg(
-            F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")
+            F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits"),
+            F.first("n_shingles").alias("size"),
         ),
         "shingle-classes",
     )
-    buckets = classes.select("id", "bits", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = stored(buckets.join(shared, "key").select("key", "id", "bits"), "band-buckets")
-    near_enough = percent / 100 - 5 * (0.12 / (bands * rows)) ** 0.5 / 0.75  # five standard deviations below
-
-    groups, links = None, None
+    buckets = classes.select("id", F.explode("keys").alias("key"))
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    buckets = buckets.join(shared, "key").join(classes.select("id", "bits", "size"), "id")
+    buckets = stored(buckets.select("key", "id", "bits", "size"), "band-buckets")
+    agree = 0.25 + 0.75 * percent / 100  # the share of equal low bits right at the threshold
+    near_enough = percent / 100 - 4 * (agree * (1 - agree) / signature) ** 0.5 / 0.75  # four standard deviations below
+
+    def alike(other_bits: str, other_size: str) -> Column:
+        """The estimate where it and the sizes of the sets leave the pair a chance, else null."""
+        fits = F.least("size", other_size) * 100 >= F.greatest("size", other_size) * percent
+        like = estimate("bits", other_bits, signature)
+        return F.when(fits & (like >= near_enough), like)
+
+    links, groups, merging = None, None, True
     for turn in range(rounds + 1):
         members = buckets.withColumn("group", F.col("id"))
         if groups is not None:
@@ -181,26 +191,33 @@ def group_near_duplicates(
             members = buckets.join(mapped, "id", "left").withColumn("group", F.coalesce("joined", "id")).drop("joined")
             apart = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
             members = members.join(apart.filter("low < high").select("key"), "key")
-        if turn < rounds:
-            order = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "bits", "group")
+        if turn < rounds and merging:
+            order = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "bits", "group", "size")
             leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
             pairs = (
                 members.join(leaders, "key").filter(F.col("group") != F.col("leader.group"))
-                .select(F.col("id").alias("b"), F.col("leader.id").alias("a"), estimate("bits", "leader.bits", bands * rows).alias("like"))
-                .filter(F.col("like") >= near_enough)
+                .select(F.col("id").alias("b"), F.col("leader.id").alias("a"), alike("leader.bits", "leader.size").alias("like"))
+                .filter(F.col("like").isNotNull())
                 .groupBy("b").agg(F.max(F.struct("like", "a")).alias("best")).select("best.a", "b")
             )
         else:
-            other = members.select("key", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("group").alias("a_group"))
+            other = members.select(
+                "key", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("size").alias("a_size"), F.col("group").alias("a_group")
+            )
             pairs = (
                 members.join(other, "key")
-                .filter((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")))
-                .filter(estimate("bits", "a_bits", bands * rows) >= near_enough)
+                .filter((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")) & alike("a_bits", "a_size").isNotNull())
                 .select("a", F.col("id").alias("b")).distinct()
             )
-        new = stored(confirmed(stored(pairs, "candidate-pairs"), unique, width, percent), "confirmed-links")
-        links = new if links is None else links.union(new)
-        groups = connected_components(links)
+        pairs = stored(pairs, "candidate-pairs")
+        new = stored(confirmed(pairs, unique, width, percent), "confirmed-links")
+        found = new.count()
+        if found:
+            links = new if links is None else links.union(new)
+            groups = connected_components(links)
+        if turn == rounds or not merging:
+            break
+        merging = found > 0
 
     by_class = classes.select("digest", "id").join(groups, "id", "left")
     by_class = by_class.select("digest", F.coalesce("component", "id").alias("component"))
