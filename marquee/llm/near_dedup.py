@@ -219,8 +219,10 @@ def group_near_duplicates(
             break
         merging = found > 0
 
-    by_class = classes.select("digest", "id").join(groups, "id", "left")
-    by_class = by_class.select("digest", F.coalesce("component", "id").alias("component"))
+    by_class = classes.select("digest", F.col("id").alias("component"))
+    if groups is not None:
+        joined = groups.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+        by_class = by_class.join(joined, "component", "left").select("digest", F.coalesce("joined", "component").alias("component"))
     return (
         sketched.join(by_class, "digest", "left")
         .groupBy("doc_id")
