@@ -52,10 +52,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def minima(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a non-empty set."""
-    low = shingles.astype(np.uint32)
+    low = shingles.astype(np.uint32)[:, None]
     out = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(low), 512):
-        np.minimum(out, (low[k : k + 512, None] * factors + shifts).min(axis=0), out=out)
+    step = max(1, (1 << 16) // len(factors))  # what is worked on at once fits the processor's cache
+    held = np.empty((step, len(factors)), np.uint32)
+    for k in range(0, len(low), step):
+        part = low[k : k + step]
+        values = np.multiply(part, factors, out=held[: len(part)])
+        np.minimum(out, np.add(values, shifts, out=values).min(axis=0), out=out)
     return out
 
 
@@ -148,7 +152,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
 
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 40, rows: int = 6, signature: int = 480, rounds: int = 4
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    bands: int = 40,
+    rows: int = 6,
+    signature: int = 480,
+    long_signature: int = 2048,
+    rounds: int = 4,
 ) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose sets of ``width``-word shingles overlap by ``percent`` or more.
 
@@ -174,13 +185,13 @@ def group_near_duplicates(
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     buckets = buckets.join(shared, "key").join(classes.select("id", "bits", "size"), "id")
     buckets = stored(buckets.select("key", "id", "bits", "size"), "band-buckets")
-    agree = 0.25 + 0.75 * percent / 100  # the share of equal low bits right at the threshold
-    near_enough = percent / 100 - 4 * (agree * (1 - agree) / signature) ** 0.5 / 0.75  # four standard deviations below
 
-    def alike(other_bits: str, other_size: str) -> Column:
+    def alike(other_bits: str, other_size: str, minima: int) -> Column:
         """The estimate where it and the sizes of the sets leave the pair a chance, else null."""
+        agree = 0.25 + 0.75 * percent / 100  # the share of equal low bits right at the threshold
+        near_enough = percent / 100 - 4 * (agree * (1 - agree) / minima) ** 0.5 / 0.75  # four standard deviations below
         fits = F.least("size", other_size) * 100 >= F.greatest("size", other_size) * percent
-        like = estimate("bits", other_bits, signature)
+        like = estimate("bits", other_bits, minima)
         return F.when(fits & (like >= near_enough), like)
 
     links, groups, merging = None, None, True
@@ -196,17 +207,20 @@ def group_near_duplicates(
             leaders = members.groupBy("key").agg(F.min(order).alias("leader"))
             pairs = (
                 members.join(leaders, "key").filter(F.col("group") != F.col("leader.group"))
-                .select(F.col("id").alias("b"), F.col("leader.id").alias("a"), alike("leader.bits", "leader.size").alias("like"))
+                .select(F.col("id").alias("b"), F.col("leader.id").alias("a"), alike("leader.bits", "leader.size", signature).alias("like"))
                 .filter(F.col("like").isNotNull())
                 .groupBy("b").agg(F.max(F.struct("like", "a")).alias("best")).select("best.a", "b")
             )
-        else:
+        else:  # few documents are left, so they can afford signatures that leave fewer pairs in doubt
+            left = unique.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            longer = sketches(left, width, 1, 1, long_signature).groupBy(F.col("doc_id").alias("id")).agg(F.first("bits").alias("bits"))
+            members = members.drop("bits").join(stored(longer, "long-signatures"), "id")
             other = members.select(
                 "key", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("size").alias("a_size"), F.col("group").alias("a_group")
             )
             pairs = (
                 members.join(other, "key")
-                .filter((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")) & alike("a_bits", "a_size").isNotNull())
+                .filter((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")) & alike("a_bits", "a_size", long_signature).isNotNull())
                 .select("a", F.col("id").alias("b")).distinct()
             )
         pairs = stored(pairs, "candidate-pairs")
