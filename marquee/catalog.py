@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.schemas import SCHEMAS
 
@@ -69,14 +68,3 @@ class Catalog:
 def catalog(spark: SparkSession, source) -> Catalog:
     return source if isinstance(source, Catalog) else Catalog(spark, source)
 
-
-def distinct_pairs(df: DataFrame, *keys: str) -> DataFrame:
-    """Distinct key combinations of ``df`` (for bridge tables delivered with repeated rows)."""
-    return df.select(*keys).distinct()
-
-
-def non_null(df: DataFrame, *cols: str) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)

@@ -66,7 +66,8 @@ def hours_rounded_2(total_micros) -> Column:
     """
     m = _col(total_micros).cast("decimal(38,0)")
     unit = MICROS_PER_HOUR // 100
-    hundredths = F.floor((F.abs(m) + F.lit(unit // 2)) / F.lit(unit))
+    raised = F.abs(m) + F.lit(unit // 2)
+    hundredths = (raised - raised % F.lit(unit)) / F.lit(unit)  # exact: decimal division would round otherwise
     return (F.signum(m) * hundredths).cast("double") / F.lit(100.0)
 
 

@@ -6,35 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame is returned
-    unmarked and Spark plans an ordinary shuffle join (or its own runtime broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def ordered_pairs(df: DataFrame, key: str, value: str, max_rows: int) -> DataFrame:
-    """All ordered pairs of the rows of a small frame, self-pairs included:
-    (left_key, right_key, left_value, right_value), n squared rows.
-
-    ``df`` is evaluated once: its rows are gathered into one array (failing inside the job if
-    there are more than ``max_rows``) and exploded twice.  A self cross join would instead
-    compute ``df`` on both sides.  The first explode is spread over tasks before the second,
-    so the n-squared expansion is not done by one task.
-    """
-    items = df.agg(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).alias("items"))
-    guarded = items.select(
-        F.when(F.size("items") > max_rows, F.raise_error(F.lit(f"more than {max_rows} rows to pair")))
-        .otherwise(F.col("items"))
-        .alias("items")
-    )
-    left = guarded.select(F.explode("items").alias("l"), "items").repartition("l.k")
-    pairs = left.select("l", F.explode("items").alias("r"))
-    return pairs.select(
-        F.col("l.k").alias("left_key"), F.col("r.k").alias("right_key"),
-        F.col("l.v").alias("left_value"), F.col("r.v").alias("right_value"),
-    )
+def ordered_pairs(df: DataFrame, key: str, value: str) -> DataFrame:
+    """All ordered pairs of the rows of ``df``, self-pairs included: (left_key, right_key, left_value,
+    right_value).  The result has the square of its rows, so ``df`` should be an aggregate."""
+    left = df.select(F.col(key).alias("left_key"), F.col(value).alias("left_value"))
+    right = df.select(F.col(key).alias("right_key"), F.col(value).alias("right_value"))
+    return left.crossJoin(right).select("left_key", "right_key", "left_value", "right_value")

@@ -83,8 +83,9 @@ def delete_set_null(
 
 
 def apply_key_map(df: DataFrame, column: str, key_map: DataFrame) -> DataFrame:
-    """Replace ``column`` by the map's ``new_key`` where its ``old_key`` matches; others keep theirs."""
-    m = key_map.select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new"))
+    """Replace ``column`` by the map's ``new_key`` where its ``old_key`` matches; others keep theirs.
+    Of several new keys for one old key the smallest counts."""
+    m = key_map.groupBy(F.col("old_key").alias("_old")).agg(F.min("new_key").alias("_new"))
     joined = df.join(m, df[column] == m["_old"], "left")
     return joined.select(
         *[
@@ -102,8 +103,13 @@ def stamp_updates(
     now: Column,
 ) -> DataFrame:
     """Apply ``updates`` (key plus changed columns) and set ``stamp_column`` to ``now`` on every
-    matched row, whether or not a value changed; unmatched rows keep all values."""
+    matched row, whether or not a value changed; unmatched rows keep all values.  Of several
+    updates for one key the one with the greatest values, column by column, counts."""
     changed = [c for c in updates.columns if c != key]
+    if changed:
+        updates = updates.groupBy(key).agg(F.max(F.struct(*changed)).alias("_u")).select(key, "_u.*")
+    else:
+        updates = updates.distinct()
     u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in changed]).withColumn("_hit", F.lit(True))
     joined = table.join(u, key, "left")
     out = []

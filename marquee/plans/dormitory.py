@@ -46,6 +46,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("record_no", T.LongType()),
         T.StructField("id", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("delivery", T.LongType()),
     ]
 )
 
@@ -131,12 +132,17 @@ def accepted_tables(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
     return rooms, students
 
 
+def _of_delivery(rejected: DataFrame, raw: DataFrame) -> DataFrame:
+    """``rejected`` with ``delivery``, a checksum of all ``raw`` records it came with."""
+    return rejected.crossJoin(raw.agg(F.coalesce(F.bit_xor(F.xxhash64(*raw.columns)), F.lit(0)).alias("delivery")))
+
+
 def load_dormitory(spark: SparkSession, source, target: str) -> dict[str, str]:
     """Load raw rooms and students into typed tables under ``target``.
 
     Writes ``rooms`` (rooms_id, name), ``students`` and ``quarantine`` (rejected records with a
     reason).  Only ids not already stored are appended, and quarantine entries are keyed by
-    (source, record_no), so a repeated run is a no-op.
+    delivery (a checksum of its records), source and record_no, so a repeated run is a no-op.
     """
     paths = {t: os.path.join(target, t) for t in ("rooms", "students", "quarantine")}
     raw_rooms = read_declared(spark, source, "rooms", ROOMS_RAW)
@@ -148,8 +154,8 @@ def load_dormitory(spark: SparkSession, source, target: str) -> dict[str, str]:
     # Accepted rows are already one per id, and record_no is unique per source.
     insert_if_absent(spark, rooms, ["rooms_id"], paths["rooms"], unique=True)
     insert_if_absent(spark, students, ["students_id"], paths["students"], unique=True)
-    rejected = bad_rooms.unionByName(bad_students)
-    insert_if_absent(spark, rejected, ["source", "record_no"], paths["quarantine"], unique=True)
+    rejected = _of_delivery(bad_rooms, raw_rooms).unionByName(_of_delivery(bad_students, raw_students))
+    insert_if_absent(spark, rejected, ["delivery", "source", "record_no"], paths["quarantine"], unique=True)
     return paths
 
 
@@ -292,8 +298,10 @@ def dormitory_report_export(
     first = formats[0]
     reader = spark.read.schema(schema)
     if first == "xml":
-        return reader.format("xml").option("rowTag", "Row").option("nullValue", "None").load(written[first])
-    return reader.json(written[first])
+        back = reader.format("xml").option("rowTag", "Row").option("nullValue", "None").load(written[first])
+    else:
+        back = reader.json(written[first])
+    return back.orderBy(F.desc("student_count"), F.asc_nulls_last("name"))
 
 
 def delete_rooms(
@@ -308,14 +316,14 @@ def delete_rooms(
 
 
 def room_surrogate_keys(spark: SparkSession, source) -> DataFrame:
-    """New consecutive ids for raw room records whose id is not a number.
+    """New consecutive ids for raw room records whose id is not all digits.
 
     Records lacking an id, in record_no order, get m + 1, m + 2, ... where m is the largest
     numeric id of the other records (0 if none).
     """
     raw = read_declared(spark, source, "rooms", ROOMS_RAW).withColumn("_n", numeric_id("id"))
     top = F.broadcast(raw.agg(F.coalesce(F.max("_n"), F.lit(0).cast("bigint")).alias("_m")))
-    lacking = raw.filter(F.col("_n").isNull()).select("record_no", "name").crossJoin(top)
+    lacking = raw.filter(~F.coalesce(F.trim("id").rlike(DIGITS), F.lit(False))).select("record_no", "name").crossJoin(top)
     keyed = assign_surrogate_keys(lacking, "rooms_id", "record_no", F.col("_m"))
     return keyed.select("record_no", "rooms_id", "name")
 
@@ -332,8 +340,8 @@ def create_dormitory_tables(spark: SparkSession, target: str) -> dict[str, str]:
 ROOM_SURROGATE_KEYS_SQL = """
 WITH rr AS (
   SELECT CASE WHEN regexp_matches(trim(id), '^[0-9]+$') THEN TRY_CAST(trim(id) AS BIGINT) END AS n,
-         name, record_no FROM rooms)
+         coalesce(regexp_matches(trim(id), '^[0-9]+$'), false) AS has_id, name, record_no FROM rooms)
 SELECT record_no, (SELECT coalesce(max(n), 0) FROM rr) + row_number() OVER (ORDER BY record_no) AS rooms_id,
   name
-FROM rr WHERE n IS NULL
+FROM rr WHERE NOT has_id
 """

@@ -24,7 +24,7 @@ def fulltext_search(spark: SparkSession, source, query: str = "ferry pilot") ->
     f = catalog(spark, source).film
     wanted = search_terms(F.lit(query))
     terms = search_terms(film_text())
-    hit = (F.size(wanted) > 0) & F.forall(wanted, lambda t: F.array_contains(terms, t))
+    hit = (F.size(wanted) > 0) & (F.size(F.array_except(wanted, terms)) == 0)
     return f.filter(hit).select("film_id", "title")
 
 

@@ -22,6 +22,7 @@ from marquee.functions.time import (
     utc_month_start,
     whole_days_between,
 )
+from marquee.sources.sql import named_query
 
 AS_OF = "2025-01-01T00:00:00Z"
 
@@ -332,6 +333,23 @@ FROM e WHERE days_late > 0
 """
 
 
+STAFF_LARGE_PAYMENTS_SQL = """
+SELECT staff_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(20, 2)) AS total
+FROM payment
+WHERE amount >= {least}
+GROUP BY staff_id
+"""
+
+
+def staff_large_payments(spark: SparkSession, source, least: str = "5.00") -> DataFrame:
+    """Per staff member, how many payments of at least ``least`` they took and their sum.
+
+    The question is kept as SQL text with ``least`` bound as a parameter.
+    """
+    text = STAFF_LARGE_PAYMENTS_SQL.format(least="CAST(:least AS DECIMAL(5, 2))")
+    return named_query(spark, text, {"payment": catalog(spark, source).payment}, least=least)
+
+
 def customer_rental_summary(spark: SparkSession, source) -> DataFrame:
     """Per renter: rentals, open rentals, hours rented, amount paid and last rental time.
 
@@ -355,7 +373,7 @@ def customer_rental_summary(spark: SparkSession, source) -> DataFrame:
             "customer_id",
             F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
             F.coalesce("open_rentals", F.lit(0)).cast("bigint").alias("open_rentals"),
-            F.coalesce((F.col("us") / F.lit(MICROS_PER_HOUR)).cast("double"), F.lit(0.0)).alias("hours"),
+            F.coalesce(F.col("us").cast("double") / F.lit(float(MICROS_PER_HOUR)), F.lit(0.0)).alias("hours"),
             F.coalesce("paid", F.lit(0)).cast("decimal(20,2)").alias("paid"),
             "last_rental",
         )

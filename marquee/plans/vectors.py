@@ -20,13 +20,11 @@ from marquee.functions.arrays import (
     zero_first_max,
 )
 from marquee.functions.time import utc_weekday_index, whole_days_between
-from marquee.operators.joins import bounded_broadcast, ordered_pairs
+from marquee.operators.joins import ordered_pairs
 from marquee.operators.sequence import ordered_scan
 
 PATTERNS = ((0, 1), (1, 2))
 DAYS = 7
-# Stores are a fixed roster; pairing them is bounded by this many stores.
-MAX_STORES = 10_000
 
 
 def film_vectors(spark: SparkSession, source) -> DataFrame:
@@ -156,7 +154,7 @@ SELECT (row_number() OVER (ORDER BY v) - 1)::BIGINT AS pos, v FROM (SELECT DISTI
 
 
 def _stores(cat) -> DataFrame:
-    return bounded_broadcast(cat.staff.select("store_id").distinct(), MAX_STORES)
+    return cat.staff.select("store_id").distinct()
 
 
 def store_profile_vectors(spark: SparkSession, source) -> DataFrame:
@@ -179,11 +177,8 @@ def store_profile_vectors(spark: SparkSession, source) -> DataFrame:
 
 
 def store_vector_pairs(spark: SparkSession, source) -> DataFrame:
-    """All ordered pairs of store profile vectors, self-pairs included (n² rows of a fixed roster).
-
-    The vectors are computed once and paired by ``ordered_pairs``.
-    """
-    pairs = ordered_pairs(store_profile_vectors(spark, source), "store_id", "v", MAX_STORES)
+    """All ordered pairs of store profile vectors, self-pairs included."""
+    pairs = ordered_pairs(store_profile_vectors(spark, source), "store_id", "v")
     return pairs.select(
         F.col("left_key").alias("left_store"), F.col("right_key").alias("right_store"),
         F.col("left_value").alias("left_v"), F.col("right_value").alias("right_v"),
@@ -218,7 +213,7 @@ def store_weekday_distances(spark: SparkSession, source) -> DataFrame:
     v = _stores(cat).join(per_store, "store_id", "left").select(
         "store_id", F.array(*[F.coalesce(F.col(f"d{d}").cast("double"), zero) for d in range(DAYS)]).alias("v")
     )
-    pairs = ordered_pairs(v, "store_id", "v", MAX_STORES)
+    pairs = ordered_pairs(v, "store_id", "v")
     return pairs.select(
         F.col("left_key").alias("store_i"), F.col("right_key").alias("store_j"),
         euclidean("left_value", "right_value").alias("distance"),

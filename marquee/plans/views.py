@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import catalog
 from marquee.functions.text import capitalised, full_name, sorted_join
-from marquee.operators.joins import bounded_broadcast
 from marquee.plans.rental import cast_pairs, category_totals
 
 
@@ -151,10 +150,6 @@ ORDER BY total_sales DESC, fc.category
 """
 
 
-# The staff roster is fixed and small; this bounds what is broadcast from it.
-MAX_STAFF_ROWS = 100_000
-
-
 def sales_by_store(spark: SparkSession, source) -> DataFrame:
     """Payment totals per store owning the rented copy, with location and manager."""
     cat = catalog(spark, source)
@@ -165,15 +160,12 @@ def sales_by_store(spark: SparkSession, source) -> DataFrame:
         .groupBy("store_id")
         .agg(F.sum("total").alias("total"))
     )
-    managers = bounded_broadcast(
-        cat.staff.filter(F.col("is_manager")).select(
-            "store_id",
-            F.concat(F.col("store_city"), F.lit(","), F.col("store_country")).alias("store"),
-            full_name("first_name", "last_name").alias("manager"),
-            "store_city",
-            "store_country",
-        ),
-        MAX_STAFF_ROWS,
+    managers = cat.staff.filter(F.col("is_manager")).select(
+        "store_id",
+        F.concat(F.col("store_city"), F.lit(","), F.col("store_country")).alias("store"),
+        full_name("first_name", "last_name").alias("manager"),
+        "store_city",
+        "store_country",
     )
     return (
         per_store.join(managers, "store_id")

@@ -8,12 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.time import utc_date
-from marquee.operators.joins import bounded_broadcast
 from marquee.schemas import PAYMENT_SCHEMA
 from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
 
-# The staff roster is fixed; the stream-static join broadcasts at most this many staff rows.
-MAX_STAFF_ROWS = 100_000
 
 DAILY_REVENUE_SCHEMA = T.StructType(
     [
@@ -35,7 +32,7 @@ def start_daily_store_revenue(
     day.  The state holds one entry per (day, store), bounded by the calendar and the store
     roster rather than by the number of payments.  Payments whose staff is unknown are left out.
     """
-    stores = bounded_broadcast(staff.select("staff_id", "store_id"), MAX_STAFF_ROWS)
+    stores = staff.select("staff_id", "store_id")
     payments = (
         spark.readStream.schema(PAYMENT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)

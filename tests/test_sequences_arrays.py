@@ -146,17 +146,6 @@ def test_ordered_scan_keeps_instants_in_a_daylight_saving_fold(spark):
     assert sorted(tuple(x) for x in got) == [(1, micros, None), (2, micros + 3_600_000_000, micros)]
 
 
-def test_bounded_broadcast_only_within_its_bound(spark):
-    from marquee.operators.joins import bounded_broadcast
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    small = spark.range(3)
-    assert hinted(bounded_broadcast(small, 3))
-    assert not hinted(bounded_broadcast(small, 2))
-
-
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5), st.one_of(st.none(), st.integers(0, 2))),
@@ -170,19 +159,16 @@ def test_ordered_scan_property(spark, rows, parts):
     assert got == _brute(data)
 
 
-def test_ordered_pairs_computes_once_and_guards_size(spark):
-    from pyspark.errors import PySparkException
-    from py4j.protocol import Py4JJavaError
-
+def test_ordered_pairs_of_any_number_of_rows(spark):
     from marquee.operators.joins import ordered_pairs
 
     df = spark.createDataFrame([(1, [1]), (2, [2]), (3, [3])], "k int, v array<int>")
-    pairs = ordered_pairs(df, "k", "v", 3)
-    assert sorted((x.left_key, x.right_key) for x in pairs.collect()) == [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        ordered_pairs(df, "k", "v", 2).collect()
+    found = {(x.left_key, x.right_key, x.left_value[0], x.right_value[0]) for x in ordered_pairs(df, "k", "v").collect()}
+    assert found == {(a, b, a, b) for a in (1, 2, 3) for b in (1, 2, 3)}
 
 
 def test_store_pairs_scan_each_table_once(spark, sf001):
-    text = vectors.store_weekday_distances(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert text.count("rental.parquet") == 1
+    pairs = vectors.store_weekday_distances(spark, sf001)
+    pairs.collect()
+    ran = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("rental.parquet") == 1

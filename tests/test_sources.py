@@ -4,6 +4,7 @@ import json
 
 from marquee.plans import dormitory
 from marquee.sources.raw import read_csv_with_header, read_json_records
+from marquee.plans import stock
 from marquee.sources.sql import named_query
 from marquee.schemas import ROOMS_RAW, STUDENTS_RAW
 
@@ -28,16 +29,26 @@ def test_csv_with_header_gets_snake_case_names(spark, tmp_path):
     assert [tuple(x) for x in df.collect()] == [(39, 13, "United-States"), (50, 9, "?")]
 
 
-def test_named_sql_matches_dataframe_jobs(spark, data_root):
-    src = f"{data_root}/sf0.01"
-    rooms, students = dormitory.accepted_tables(spark, src)
-    tables = {"rooms": rooms, "students": students}
-    for name, job in (("room_occupancy", dormitory.room_occupancy),
-                      ("rooms_lowest_avg_age", dormitory.rooms_lowest_avg_age),
-                      ("rooms_widest_age_range", dormitory.rooms_widest_age_range),
-                      ("rooms_mixed_sex", dormitory.rooms_mixed_sex)):
-        via_sql = named_query(spark, name, tables, as_of="2025-01-01").collect()
-        assert sorted(map(tuple, via_sql), key=repr) == sorted(map(tuple, job(spark, src).collect()), key=repr), name
+def test_csv_columns_are_found_by_their_header(spark, tmp_path):
+    import pytest
+
+    path = tmp_path / "moved.csv"
+    path.write_text("b-x,a-x\n1,left\nnone,right\n")
+    df = read_csv_with_header(spark, str(path), "a_x string, b_x int")
+    assert [tuple(r) for r in df.collect()] == [("left", 1), ("right", None)]
+    with pytest.raises(ValueError, match="c_x"):
+        read_csv_with_header(spark, str(path), "a_x string, c_x int")
+
+
+def test_named_sql_binds_its_parameters(spark):
+    from decimal import Decimal
+
+    rows = [(1, Decimal("4.99")), (1, Decimal("5.00")), (1, Decimal("7.50")), (2, Decimal("0.99")), (None, Decimal("9.99"))]
+    payment = spark.createDataFrame(rows, "staff_id long, amount decimal(5,2)")
+    found = stock.staff_large_payments(spark, {"payment": payment}, least="5.00").collect()
+    assert {tuple(r) for r in found} == {(1, 2, Decimal("12.50")), (None, 1, Decimal("9.99"))}
+    text = "SELECT count(*) AS n FROM t WHERE name = :name"
+    assert named_query(spark, text, {"t": spark.createDataFrame([("x' OR ''='",)], "name string")}, name="x").first().n == 0
 
 
 def test_create_tables_if_absent(spark, tmp_path):
