@@ -10,6 +10,7 @@ import numpy as np
 from marquee.llm.words import _powers_up_to
 
 _TABLE_BITS = 17
+_MARK_BITS = 19
 _MULTIPLIERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA24BAED4963EE407))
 
 
@@ -26,12 +27,16 @@ def _piece_hash(piece: bytes) -> int:
     return int(sums[0, -1])
 
 
+Arcs = tuple[int, np.ndarray, np.ndarray]
+
+
 @dataclass
 class PieceTable:
     """Finds the number of a piece by its hash: every piece sits in one of two tables."""
 
     hashes: np.ndarray  # [2, size]
     numbers: np.ndarray  # [2, size], the number of pieces where there is none
+    marks: np.ndarray  # [size], by the top bits of a hash, whether any piece has them
 
     @staticmethod
     def build(pieces: list[bytes]) -> PieceTable:
@@ -43,10 +48,13 @@ class PieceTable:
                 slot = entry[0] * int(_MULTIPLIERS[side]) % 2**64 >> (64 - _TABLE_BITS)
                 entry, held[side][slot] = held[side].get(slot), entry
                 side = 1 - side
-        table = PieceTable(np.zeros((2, size), np.uint64), np.full((2, size), len(pieces), np.int32))
+        table = PieceTable(
+            np.zeros((2, size), np.uint64), np.full((2, size), len(pieces), np.int32), np.zeros(1 << _MARK_BITS, bool)
+        )
         for side in (0, 1):
             for slot, (h, number) in held[side].items():
                 table.hashes[side, slot], table.numbers[side, slot] = h, number
+                table.marks[h >> (64 - _MARK_BITS)] = True
         return table
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -80,26 +88,29 @@ class PieceLattice:
                 data = b"".join([words[i].ljust(width, b"\0") for i in some.tolist()])
                 yield np.frombuffer(data, np.uint8).reshape(len(some), width), some, sizes[some]
 
-    def _arcs(self, codes: np.ndarray) -> list[list[np.ndarray]]:
-        """arcs[i][k]: for every word the number of the piece at bytes i to i + k + 1."""
+    def _arcs(self, codes: np.ndarray) -> list[list[Arcs]]:
+        """For each byte i the pieces that start there: where they end, in which words, and their numbers."""
         sums, inverse = _substring_hashes(codes)
-        width = codes.shape[1]
-        return [
-            list(self.table.find(((sums[:, i + 1 : min(width, i + self.longest) + 1].T - sums[:, i]) * inverse[i])))
-            for i in range(width)
-        ]
-
-    def _forward(self, codes: np.ndarray, arcs: list[list[np.ndarray]]) -> np.ndarray:
+        sums, width, arcs = np.ascontiguousarray(sums.T), codes.shape[1], []
+        for i in range(width):
+            hashes = (sums[i + 1 : min(width, i + self.longest) + 1] - sums[i]) * inverse[i]
+            ends, words = np.nonzero(self.table.marks[hashes >> np.uint64(64 - _MARK_BITS)])
+            numbers = self.table.find(hashes[ends, words])
+            found = numbers < len(self.weights) - 1
+            ends, words, numbers = ends[found], words[found], numbers[found]
+            cuts = np.searchsorted(ends, np.arange(len(hashes) + 1)).tolist()
+            arcs.append([(i + k + 1, words[a:b], numbers[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
+        return arcs
+
+    def _forward(self, codes: np.ndarray, arcs: list[list[Arcs]]) -> np.ndarray:
         """ahead[i]: the log of the summed probability of all spellings of the first i bytes."""
         ahead = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
         ahead[0] = 0
         for i, ending in enumerate(arcs):
             np.logaddexp(ahead[i + 1], ahead[i] + self.byte_weight, out=ahead[i + 1])
-            for k, numbers in enumerate(ending):
-                there = np.flatnonzero(numbers < len(self.weights) - 1)
-                if len(there):
-                    row = ahead[i + k + 1]
-                    row[there] = np.logaddexp(row[there], ahead[i][there] + self.weights[numbers[there]])
+            for end, there, numbers in ending:
+                row = ahead[end]
+                row[there] = np.logaddexp(row[there], ahead[i][there] + self.weights[numbers])
         return ahead
 
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
@@ -120,16 +131,17 @@ class PieceLattice:
             whole = ahead[sizes, columns]
             behind = np.full((width + 1, len(codes)), -np.inf)
             behind[sizes, columns] = 0
+            used, times = [], []
             for i in reversed(range(width)):
                 row = behind[i]
                 one = behind[i + 1] + self.byte_weight
                 counts[-1] += np.exp(ahead[i] + one - whole).sum()
                 np.logaddexp(row, one, out=row)
-                for k, numbers in enumerate(arcs[i]):
-                    there = np.flatnonzero((numbers < len(self.weights) - 1) & (i + k + 1 <= sizes))
-                    if len(there):
-                        found = numbers[there]
-                        arc = behind[i + k + 1][there] + self.weights[found]
-                        counts += np.bincount(found, np.exp(ahead[i][there] + arc - whole[there]), len(counts))
-                        row[there] = np.logaddexp(row[there], arc)
+                for end, there, numbers in arcs[i]:
+                    arc = behind[end][there] + self.weights[numbers]
+                    used.append(numbers)
+                    times.append(np.exp(ahead[i][there] + arc - whole[there]))
+                    row[there] = np.logaddexp(row[there], arc)
+            if used:
+                counts += np.bincount(np.concatenate(used), np.concatenate(times), len(counts))
         return counts

@@ -114,7 +114,7 @@ def _train_lattice(words: DataFrame, piece_model: bytes, passes: int) -> PieceLa
         counts[-1] = 0.5
         counts[used["piece"]] += used["n"]
         weigh(counts)
-    lattice.longest = max((len(p) for p, n in zip(pieces, counts) if n > 0.01), default=1) if passes else lattice.longest
+        lattice.longest = max((len(p) for p, n in zip(pieces, counts) if n > 0.01), default=1)  # longer ones weigh nothing
     return lattice
 
 
