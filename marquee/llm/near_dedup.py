@@ -214,13 +214,19 @@ def group_near_duplicates(
         else:  # few documents are left, so they can afford signatures that leave fewer pairs in doubt
             left = unique.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
             longer = sketches(left, width, 1, 1, long_signature).groupBy(F.col("doc_id").alias("id")).agg(F.first("bits").alias("bits"))
-            members = members.drop("bits").join(stored(longer, "long-signatures"), "id")
+            longer = stored(longer.join(classes.select("id", "keys"), "id"), "long-signatures")
+            members = members.drop("bits").join(longer, "id")
+            first_shared = F.array_min(F.array_intersect("keys", "a_keys"))  # a pair leaves the join from one bucket only
             other = members.select(
-                "key", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("size").alias("a_size"), F.col("group").alias("a_group")
+                "key", F.col("id").alias("a"), F.col("bits").alias("a_bits"), F.col("size").alias("a_size"), F.col("group").alias("a_group"),
+                F.col("keys").alias("a_keys"),
             )
             pairs = (
                 members.join(other, "key")
-                .filter((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")) & alike("a_bits", "a_size", long_signature).isNotNull())
+                .filter(
+                    (F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group"))
+                    & alike("a_bits", "a_size", long_signature).isNotNull() & (first_shared == F.col("key"))
+                )
                 .select("a", F.col("id").alias("b")).distinct()
             )
         pairs = stored(pairs, "candidate-pairs")
