@@ -84,7 +84,7 @@ def _occurrences(docs: DataFrame, tokens: np.ndarray, reach: int) -> DataFrame:
             places: list[list] = [[] for _ in range(batch.num_rows)]
             for i, row in zip(hits.tolist(), rows.tolist()):
                 low, high = max(i - reach, int(found.first[row])), min(i + reach + 1, int(found.first[row + 1]))
-                around = found.data[found.starts[low] : found.ends[high - 1]].decode().split()
+                around = [w.decode() for w in found.data[found.starts[low] : found.ends[high - 1]].split()]  # at ASCII blanks only
                 places[row].append({"position": i - int(found.first[row]), "before": i - low, "around": around})
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(found.first)), pa.array(places, pa.list_(place))],

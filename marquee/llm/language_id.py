@@ -29,7 +29,7 @@ SCRIPTS = (
     (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x13A0, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"),
     (0x2000, "other"), (0x3040, "Japanese"), (0x3100, "other"), (0x3400, "Han"), (0xA000, "other"),
     (0xAC00, "Hangul"), (0xD7B0, "other"),
-)
+)
 _STARTS = [start for start, _ in SCRIPTS]
 _NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT_OF = [_NAMES.index(name) for _, name in SCRIPTS]
@@ -111,7 +111,7 @@ def train(docs: DataFrame, max_documents: int = 20_000) -> LanguageModel:
     table = (
         sample.select("text", "lang").mapInArrow(run, "lang string, slot int, n long")
         .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
-    )
+    )
     languages = sorted(table["lang"].unique())
     counts = np.zeros((2 * SLOTS + NO_LETTER + 1, len(languages)))
     counts[table["slot"], np.searchsorted(languages, table["lang"])] = table["n"]

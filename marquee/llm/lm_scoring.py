@@ -7,6 +7,11 @@ carries its relative frequency less a discount; the discounted mass weights the
 interpolated absolute discounting with the lattice as its base distribution, so the probabilities of
 all words and the end of the document sum to at most one.
 
+A document has its own topic and language and repeats its own words.  Its word shares are therefore taken
+as drawn around those of the corpus (a Dirichlet distribution) and integrated out: a word that the
+document has used before is likelier there.  How close they keep to the corpus is unknown as
+well, so the probability is averaged over several concentrations.
+
 Words are counted and scored once per block of documents and once in the corpus, not once per
 occurrence: a block holds the word counts of its documents in packed form, and only its distinct words
 are shuffled.
@@ -32,6 +37,31 @@ WORD_START = "▁"
 END_SHARE = 0.01  # of the base distribution: what the end of a document gets there
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for numbers of 1 or more, by Stirling's series from 8 up."""
+    y = x + 7
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - np.log(x * (x + 1) * (x + 2)) - np.log((x + 3) * (x + 4) * (x + 5) * (x + 6))
+
+
+def document_log_probabilities(
+    row: np.ndarray, logs: np.ndarray, times: np.ndarray, rows: int, concentrations: tuple[float, ...]
+) -> np.ndarray:
+    """The log probability of each of ``rows`` documents.  Entry i says that document ``row[i]`` holds a
+    word of corpus probability exp(``logs[i]``) ``times[i]`` times; words of a document are distinct."""
+    size = np.bincount(row, times, rows)
+    first, again = np.bincount(row, logs, rows), times > 1
+    distinct = np.bincount(row, minlength=rows)
+    row, logs, times = row[again], logs[again], times[again]
+    total = np.full(rows, -np.inf)
+    for c in concentrations:
+        share = c * np.exp(logs)
+        repeats = np.bincount(row, _log_gamma(share + times) - _log_gamma(share + 1), rows)
+        drawn = _log_gamma(c + size) - _log_gamma(np.array([c]))
+        total = np.logaddexp(total, first + distinct * math.log(c) + repeats - drawn)
+    return total - math.log(len(concentrations))
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Word counts of ``docs`` (doc_id, text, learn), many documents to a row: ids, learn and the packed
     (document, word, count) triples, with the block's distinct words and their counts where learn."""
@@ -66,7 +96,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     whole([w.decode() for w in words[first]], pa.string()), whole(learned, pa.int64()),
                 ],
                 ["block", "ids", "learn", *packed, "words", "learned"],
-            )
+            )
             serial += 1
 
     return docs.mapInArrow(
@@ -118,7 +148,14 @@ def _train_lattice(words: DataFrame, piece_model: bytes, passes: int) -> PieceLa
     return lattice
 
 
-def score_documents(docs: DataFrame, learn: Column, piece_model: bytes, block_bytes: int = 12 << 20, passes: int = 4) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    learn: Column,
+    piece_model: bytes,
+    block_bytes: int = 12 << 20,
+    passes: int = 4,
+    concentrations: tuple[float, ...] = (30, 100, 300, 1000, 3000, 10_000, 1e5, 1e7),
+) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text), learning from the rows where ``learn`` is true.
 
     ``piece_model`` is a SentencePiece model whose pieces span the lattice.  Words are separated by ASCII
@@ -145,23 +182,23 @@ def score_documents(docs: DataFrame, learn: Column, piece_model: bytes, block_by
     lattice = _train_lattice(seen, piece_model, passes)
     spellings = (discount * distinct + 1) / (tokens + 1)  # the mass that all spellings share
 
-    def log10_model(n: float, log_spelling: float) -> float:
+    def log_model(n: float, log_spelling: float) -> float:
         seen_mass = max(n - discount, 0.0) / (tokens + 1)
         log_rest = math.log(spellings) + log_spelling
         if not seen_mass:
-            return log_rest / math.log(10)
-        return (math.log(seen_mass) + math.log1p(math.exp(min(log_rest - math.log(seen_mass), 700)))) / math.log(10)
+            return log_rest
+        return math.log(seen_mass) + math.log1p(math.exp(min(log_rest - math.log(seen_mass), 700)))
 
     def spell(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = batch.column("n").to_pylist()
             spelled = lattice.log_probabilities([(WORD_START + w).encode() for w in batch.column("word").to_pylist()])
-            logs = [log10_model(n, math.log1p(-END_SHARE) + log) for n, log in zip(counts, spelled.tolist())]
+            logs = [log_model(n, math.log1p(-END_SHARE) + log) for n, log in zip(counts, spelled.tolist())]
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(counts, pa.int64()), pa.array(logs)], ["word", "n", "log"])
 
     spelled = words.mapInArrow(spell, "word string, n long, log double")
     looked_up = in_block.select("block", "code", "word").join(spelled, "word").select(F.col("block").alias("of"), "code", "n", "log")
-    end_log = log10_model(ends, math.log(END_SHARE))
+    end_log = log_model(ends, math.log(END_SHARE))
     base = lambda n: np.log10((n + 0.1) / (tokens + 0.1 * (distinct + 1))) if tokens else np.zeros_like(n, float)
 
     def add_up(key, held: pa.Table, entries: pa.Table) -> pa.Table:
@@ -174,6 +211,10 @@ def score_documents(docs: DataFrame, learn: Column, piece_model: bytes, block_by
         n[at], log[at] = entries.column("n").to_numpy(), entries.column("log").to_numpy()
         total = lambda per_word: np.bincount(row, times * per_word[codes], len(ids))
         ones = np.ones(len(at))
+        every = np.arange(len(ids))  # each document also has one end
+        score = document_log_probabilities(
+            np.append(row, every), np.append(log[codes], np.full(len(ids), end_log)), np.append(times, np.ones(len(ids))), len(ids), concentrations
+        )
         return pa.table(
             {
                 "doc_id": ids,
@@ -181,7 +222,7 @@ def score_documents(docs: DataFrame, learn: Column, piece_model: bytes, block_by
                 "n_known": total(1.0 * (n > 0)).astype(np.int64) + (ends > 0),
                 "train_tokens": np.full(len(ids), tokens),
                 "base_score": total(base(n)) + base(np.array([float(ends)]))[0],
-                "score": total(log) + end_log,
+                "score": score / math.log(10),
             }
         )
 

@@ -101,7 +101,7 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int, signature: int)
                     pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "digest", "keys", "bits"],
-            )
+            )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, digest binary, keys array<long>, bits array<long>"
@@ -115,7 +115,7 @@ def estimate(a: str, b: str, n: int) -> Column:
     differ = F.aggregate(
         F.zip_with(a, b, lambda x, y: F.bit_count((x.bitwiseXOR(y)).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1)).bitwiseAND(odd))),
         F.lit(0), lambda total, k: total + k,
-    )
+    )
     return 1 - differ / F.lit(n) / F.lit(0.75)
 
 
@@ -133,7 +133,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     sets = (
         docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
         .mapInArrow(run, "id long, shingles array<long>")
-    )
+    )
 
     def check(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +148,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
         .select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
-    )
+    )
 
 
 def group_near_duplicates(
@@ -210,7 +210,7 @@ def group_near_duplicates(
                 .select(F.col("id").alias("b"), F.col("leader.id").alias("a"), alike("leader.bits", "leader.size", signature).alias("like"))
                 .filter(F.col("like").isNotNull())
                 .groupBy("b").agg(F.max(F.struct("like", "a")).alias("best")).select("best.a", "b")
-            )
+            )
         else:  # few documents are left, so they can afford signatures that leave fewer pairs in doubt
             left = unique.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
             longer = sketches(left, width, 1, 1, long_signature).groupBy(F.col("doc_id").alias("id")).agg(F.first("bits").alias("bits"))
@@ -228,7 +228,7 @@ def group_near_duplicates(
                     & alike("a_bits", "a_size", long_signature).isNotNull() & (first_shared == F.col("key"))
                 )
                 .select("a", F.col("id").alias("b")).distinct()
-            )
+            )
         pairs = stored(pairs, "candidate-pairs")
         new = stored(confirmed(pairs, unique, width, percent), "confirmed-links")
         found = new.count()

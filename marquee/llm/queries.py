@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality, substring_dedup, topk_search, warc,
-)
+)
 from marquee.llm.frames import read_table
 from marquee.session import fresh_dir
 
@@ -83,7 +83,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

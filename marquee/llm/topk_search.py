@@ -111,7 +111,7 @@ def top_k(
     queries = weighted.filter(is_query).select(
         F.col("id").alias("query_id"), F.col("weights").alias("wanted"), F.pmod(F.xxhash64("id"), F.lit(packs)).cast("int").alias("to_pack"),
         F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))).alias("to_range"),
-    )
+    )
 
     def search(key, own: pa.Table, asked: pa.Table) -> pa.Table:
         names = ["query_id", "id", "score"]
@@ -130,7 +130,7 @@ def top_k(
         .applyInArrow(search, "query_id long, id long, score long")
         .withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "id", "score")
-    )
+    )
 
 
 def _range_edges(placed: DataFrame, ranges: int) -> Column:

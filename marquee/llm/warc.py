@@ -179,7 +179,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 4 << 20, with_payload:
                         rows.append((
                             _page(headers["warc-record-id"]), headers.get("warc-target-uri"), headers["warc-type"],
                             _page(headers.get("warc-refers-to")), size, digest, body if with_payload else None,
-                        ))
+                        ))
                         held += len(body or b"") if with_payload else 0
                         if len(rows) >= 5000 or held >= 8 << 20:
                             yield batch_of()

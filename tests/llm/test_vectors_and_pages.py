@@ -42,7 +42,7 @@ def test_pages_survive_the_archive(spark, split):
         (5, "http://a.example/x y\nz", big), (2, None, big), (9, "http://b.example/", big), (1, "http://c.example/é", "tiny"),
         (3, "http://d.example/", "tiny"), (4, "http://e.example/", None), (6, "", ""), (None, "http://f.example/", big),
         (7, "http://g.example/", "ü\r\n\r\n" * 40_000),
-    ]
+    ]
     table = spark.createDataFrame([(*p, "extra") for p in pages], "page_id long, url string, html string, payload_digest string")
     archives = warc.write_archives(table.repartition(2), fresh_dir(spark, "warc-test"), file_bytes=1500)
     found = {r.page_id: r for r in warc.read_archives(archives, split_bytes=split).collect()}
