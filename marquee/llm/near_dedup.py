@@ -129,11 +129,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             sets = lists(values, np.cumsum([0, *map(len, own)]), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["id", "shingles"])
 
-    needed = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    sets = (
-        docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-        .mapInArrow(run, "id long, shingles array<long>")
-    )
+    def sets(side: str, name: str) -> DataFrame:
+        needed = pairs.select(F.col(side).alias("doc_id")).distinct()
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
+        return texts.mapInArrow(run, "id long, shingles array<long>").toDF(side, name)
 
     def check(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,11 +143,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b")
-        .select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
-    )
+    held = pairs.join(sets("a", "one"), "a").join(sets("b", "other"), "b")
+    return held.select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
 def group_near_duplicates(
