@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from marquee.llm.frames import lists, stored, text_slices
 from marquee.llm.words import mix, split_words
 
 _PLACES = np.uint64(0x9E3779B97F4A7C15)
+QUICK = 512  # minima that are compared first where a signature has more
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -109,13 +112,17 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int, signature: int)
 
 
 def estimate(a: str, b: str, n: int) -> Column:
-    """Similarity from the packed low bits of two signatures of ``n`` minima.  Two bits of different
-    minima agree by chance once in four, which the estimate takes out."""
+    """Similarity from the packed low bits of the first ``n`` minima of two signatures.  Two bits of
+    different minima agree by chance once in four, which the estimate takes out."""
     odd = F.lit(0x5555555555555555)
-    differ = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.bit_count((x.bitwiseXOR(y)).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1)).bitwiseAND(odd))),
-        F.lit(0), lambda total, k: total + k,
-    )
+
+    def differing(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 1)).bitwiseAND(odd))
+
+    if n <= QUICK:  # word by word, which Spark compiles; longer sums would make too large a method
+        differ = reduce(add, [differing(F.col(a)[i], F.col(b)[i]) for i in range(-(-n // 32))])
+    else:
+        differ = F.aggregate(F.zip_with(a, b, differing), F.lit(0), add)
     return 1 - differ / F.lit(n) / F.lit(0.75)
 
 
@@ -164,7 +171,7 @@ def group_near_duplicates(
     (whether that is itself).  Texts that are null, empty or without words have no shingles and link
     with nothing.  Of rows that share a doc_id one text stands for all; rows without a doc_id are
     returned with a null component and kept.  At the default 40 bands of 6, a pair right at 80
-    percent is missed by the bands with a chance of 5 in a million and by the estimate with one of 3 in
+    percent is missed by the bands with a chance of 5 in a million and by each estimate with one of 3 in
     100,000.
     """
     unique = docs.select(F.col("doc_id").cast("long"), "text")
@@ -185,10 +192,14 @@ def group_near_duplicates(
     def alike(other_bits: str, other_size: str, minima: int) -> Column:
         """The estimate where it and the sizes of the sets leave the pair a chance, else null."""
         agree = 0.25 + 0.75 * percent / 100  # the share of equal low bits right at the threshold
-        near_enough = percent / 100 - 4 * (agree * (1 - agree) / minima) ** 0.5 / 0.75  # four standard deviations below
+
+        def near_enough(n: int) -> Column:  # at most four standard deviations below
+            return estimate("bits", other_bits, n) >= percent / 100 - 4 * (agree * (1 - agree) / n) ** 0.5 / 0.75
+
         fits = F.least("size", other_size) * 100 >= F.greatest("size", other_size) * percent
-        like = estimate("bits", other_bits, minima)
-        return F.when(fits & (like >= near_enough), like)
+        if minima > QUICK:
+            fits &= near_enough(QUICK)
+        return F.when(fits & near_enough(minima), estimate("bits", other_bits, minima))
 
     links, groups, merging = None, None, True
     for turn in range(rounds + 1):
