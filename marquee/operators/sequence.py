@@ -6,7 +6,7 @@ distributed prefix scan instead:
 
 1. Range-partition the rows by (group, order) and sort inside each partition.  Range bounds are
    sampled from the data, so a hot group is cut across many partitions.
-2. One pass per partition (``mapInPandas``, vectorised numpy) numbers rows within each group
+2. One pass per partition (``mapInArrow``, vectorised numpy) numbers rows within each group
    segment of the partition, finds each row's predecessor and counts value runs.  The result is
    checkpointed to the shared checkpoint folder, which fixes the partition layout for step 3.
 3. The first and last row of every partition form a summary with one row per partition.  A
@@ -22,22 +22,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marquee.session import checkpoint_root
 
 
-def _local_scan(group: Sequence[str], value: str | None, weight: str | None = None):
+def _local_scan(group: Sequence[str], value: str | None, weight: str | None, schema):
     """Per partition: local position, predecessor and run number within each group segment.
 
-    Everything the returned function uses is defined inside it, so Python workers can run it
-    without importing this package.
+    ``schema`` is the Arrow schema of what it yields.  Everything the returned function uses is
+    defined inside it, so Python workers can run it without importing this package.
     """
 
     def scan(batches):
         import numpy as np
         import pandas as pd
+        import pyarrow as pa
         from pyspark import TaskContext
 
+        # Integers stay integers beside nulls: as floats they would lose digits beyond 2**53.
+        exact = {
+            pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype(),
+        }
+
         def _same(a, b) -> bool:
             if pd.isna(a) and pd.isna(b):
                 return True
@@ -45,13 +52,14 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None = No
                 return False
             return bool(a == b)
 
-        def _nullable(s):
-            return s.astype("Int64") if pd.api.types.is_integer_dtype(s.dtype) else s
+        def _batch(frame):
+            return pa.RecordBatch.from_pandas(frame, schema=schema, preserve_index=False)
 
         pid = TaskContext.get().partitionId()
         state = None
         pending = None
-        for pdf in batches:
+        for batch in batches:
+            pdf = batch.to_pandas(types_mapper=exact.get)
             n = len(pdf)
             if n == 0:
                 continue
@@ -81,7 +89,7 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None = No
                 inclusive = np.where(carried, cw + (state["lw"] if state else 0), cw - before_start)
                 out["_lw"] = (inclusive - w).astype(np.int64)
             if value is not None:
-                v = _nullable(pdf[value])
+                v = pdf[value]
                 prev = v.shift(1)
                 if state is not None:
                     prev.iloc[0] = state["val"]
@@ -104,11 +112,11 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None = No
                 "lw": int(out["_lw"][-1] + pdf[weight].fillna(0).iloc[-1]) if weight is not None else 0,
             }
             if pending is not None:
-                yield pending
+                yield _batch(pending)
             pending = frame
         if pending is not None:
             pending.iloc[-1, pending.columns.get_loc("_tail")] = True
-            yield pending
+            yield _batch(pending)
 
     return scan
 
@@ -156,7 +164,7 @@ def ordered_scan(
     local = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .mapInPandas(_local_scan(group, value, weight), T.StructType(fields))
+        .mapInArrow(_local_scan(group, value, weight, to_arrow_schema(T.StructType(fields))), T.StructType(fields))
         .checkpoint(eager=True)
     )
 

@@ -132,6 +132,17 @@ def test_ordered_scan_carries_state_across_arrow_batches(spark):
     assert got == want
 
 
+def test_ordered_scan_keeps_large_integers_beside_nulls(spark):
+    large = 2**53
+    rows = [(1, 0, large), (1, 1, large + 1), (1, 2, None), (None, 3, large + 1), (large, 4, 5), (large + 1, 5, 5)]
+    df = spark.createDataFrame(rows, "g long, t long, v long")
+    got = {(x.g, x.t, x.v, x.pos, x.prev, x.run) for x in ordered_scan(df, ["g"], ["t"], "v", 2).collect()}
+    assert got == {
+        (1, 0, large, 0, None, 0), (1, 1, large + 1, 1, large, 1), (1, 2, None, 2, large + 1, 2),
+        (None, 3, large + 1, 0, None, 0), (large, 4, 5, 0, None, 0), (large + 1, 5, 5, 0, None, 0),
+    }
+
+
 def test_ordered_scan_keeps_instants_in_a_daylight_saving_fold(spark):
     fold = datetime.datetime(2024, 11, 3, 5, 53, 20, tzinfo=datetime.timezone.utc)  # 01:53 twice in New York
     df = spark.createDataFrame([(1, fold, 1), (1, fold + datetime.timedelta(hours=1), 2)], "g long, t timestamp, id long")
