@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.time import hours_rounded_2
 from marquee.operators.maintenance import apply_key_map, stamp_updates
-from marquee.plans import dormitory, rental, stock, storage, views
+from marquee.plans import census, dormitory, rental, stock, storage, views
 
 ROOMS = "id string, name string, record_no long"
 STUDENTS = "id string, name string, birthday string, sex string, room string, record_no long"
@@ -103,3 +103,36 @@ def test_films_and_categories(spark):
     assert [tuple(r) for r in rental.films_per_category(spark, tables).collect()] == [("Action", 2), ("Drama", 1)]
     assert [r.title for r in rental.films_not_in_inventory(spark, tables).collect()] == ["B"]
     assert {r.category for r in views.category_title_list(spark, tables).collect()} == {"Action", "Drama"}
+
+
+def test_category_and_cast_counts(spark):
+    tables = {
+        "film": spark.createDataFrame([(1, "ONE"), (2, "TWO"), (3, "TWO"), (4, "FOUR")], "film_id long, title string"),
+        "inventory": spark.createDataFrame([(1, 1), (2, 1), (3, 4)], "inventory_id long, film_id long"),
+        "film_category": spark.createDataFrame(
+            [(1, "Children"), (2, "Children"), (3, "Action"), (4, "Action"), (4, "Drama"), (9, "Children")], "film_id long, category string"
+        ),
+        "actor": spark.createDataFrame(
+            [(1, "A", "A"), (2, "B", "B"), (3, "C", "C"), (4, "D", "D")], "actor_id long, first_name string, last_name string"
+        ),
+        "film_actor": spark.createDataFrame(
+            [(4, 1), (4, 2), (1, 1), (1, 1), (2, 2), (3, 2), (3, 9), (8, 1), (2, 3)], "actor_id long, film_id long"
+        ),
+    }
+    assert [tuple(r) for r in rental.films_per_category(spark, tables).collect()] == [("Children", 3), ("Action", 2), ("Drama", 1)]
+    assert [r.title for r in rental.films_not_in_inventory(spark, tables).collect()] == ["TWO", "TWO"]
+    assert [tuple(r) for r in rental.top_actors_in_category(spark, tables).collect()] == [("D", "D", 2), ("A", "A", 1), ("B", "B", 1)]
+
+
+def test_census_extremes(spark):
+    schema = "age int, race string, sex string, salary string, hours_per_week int"
+    people = [
+        (30, "Asian-Pac-Islander", "Male", ">50K", 99),
+        (61, "Asian-Pac-Islander", "Male", "<=50K", 99),
+        (None, "Asian-Pac-Islander", "Male", "<=50K", 99),
+        (90, "Asian-Pac-Islander", "Female", ">50K", 99),
+        (95, "White", "Male", ">50K", None),
+    ]
+    tables = {"census": spark.createDataFrame(people, schema)}
+    assert [tuple(r) for r in census.census_max_hours_stats(spark, tables).collect()] == [(99, 4, 50.0)]
+    assert [tuple(r) for r in census.census_age_max_lookup(spark, tables).collect()] == [(61,)]
