@@ -72,9 +72,10 @@ def hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_low_bits(values: np.ndarray) -> np.ndarray:
-    """The lowest two bits of each value, 32 values to a 64-bit word."""
+    """Two bits of each value, 32 values to a 64-bit word.  The values are mixed first: without it the low
+    bits of two minima agree for all hash functions or for none, as these keep the order of low bits."""
     padded = np.zeros(-(-len(values) // 32) * 32, np.uint64)
-    padded[: len(values)] = values & 3
+    padded[: len(values)] = mix(values.astype(np.uint64)) & np.uint64(3)
     return np.bitwise_or.reduce(padded.reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
 
 
