@@ -145,6 +145,7 @@ def _train_lattice(words: DataFrame, piece_model: bytes, passes: int) -> PieceLa
         counts[used["piece"]] += used["n"]
         weigh(counts)
         lattice.longest = max((len(p) for p, n in zip(pieces, counts) if n > 0.01), default=1)  # longer ones weigh nothing
+    lattice.longest = max(map(len, pieces), default=1)  # but may spell words not seen in training
     return lattice
 
 
