@@ -7,6 +7,8 @@ most.  All stages but the last return the columns of the documents they were giv
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,17 @@ from marquee.llm.frames import free_name, read_table, stored
 from marquee.llm.queries import tokenizer_file
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``rejected``."""
-    name = free_name(docs, "rejected_id")
-    rejected = rejected.select(F.col("doc_id").alias(name))
-    return docs.join(rejected, F.col("doc_id") == F.col(name), "left_anti")
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for those whose id is in what ``rejected`` returns for their (doc_id, text).  Rows without a
+    doc_id take part under ids above all others, stored so that they stay the same."""
+    own, name = free_name(docs, "own_id"), free_name(docs, "rejected_id")
+    known = F.col("doc_id").cast("long")
+    rows = docs.withColumn(own, known)
+    if not docs.filter(known.isNull()).isEmpty():
+        above = max(docs.agg(F.max(known)).first()[0] or 0, 0) + 1
+        rows = stored(docs.withColumn(own, F.coalesce(known, F.monotonically_increasing_id() + above)), "identified")
+    found = rejected(rows.select(F.col(own).alias("doc_id"), "text")).select(F.col("doc_id").alias(name))
+    return rows.join(found, F.col(own) == F.col(name), "left_anti").drop(own)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +50,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    return _without(docs, near_dedup.group_near_duplicates(docs).filter(~F.col("kept")))
+    return _without(docs, lambda rows: near_dedup.group_near_duplicates(rows).filter(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.filter("n_hit > 0"))
+    items = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: decontamination.find_contamination(rows, items).filter("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
