@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality, substring_dedup, topk_search, warc,
+    decontamination, exact_dedup, language_id, line_dedup, lm_scoring, near_dedup, packing, quality, substring_dedup,
+    topk_search, warc,
 )
 from marquee.llm.frames import read_table
 from marquee.session import fresh_dir
@@ -97,3 +98,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(read_table(spark, folder, "pages"), fresh_dir(spark, "warc"))
     records = warc.read_archives(archives, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat a text word for word, by a digest index made in the shared checkpoint folder."""
+    index = exact_dedup.DigestIndex(spark, fresh_dir(spark, "digest-index"))
+    found = exact_dedup.find_exact_duplicates(read_table(spark, folder, "documents"), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

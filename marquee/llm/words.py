@@ -54,7 +54,8 @@ class Words:
         return self.data[self.starts[i] : self.ends[i]]
 
 
-def _bytes_of(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The UTF-8 bytes of all texts (null: none), and where each begins in them, with the end of the last."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return memoryview(b""), np.zeros(1, np.int64)
@@ -65,7 +66,7 @@ def _bytes_of(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
 
 def split_words(texts: pa.Array, fold: bytes = WHITE_SPACE) -> Words:
     """The words of each text (null: none), after mapping its bytes through ``fold``."""
-    raw, at = _bytes_of(texts)
+    raw, at = text_bytes(texts)
     data = bytes(raw).translate(fold)
     a = np.frombuffer(data, np.uint8)
     if not len(a):
