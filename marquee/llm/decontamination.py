@@ -30,7 +30,7 @@ def _item_words(items: DataFrame) -> DataFrame:
     """item_id and its words, each with the slot its hash falls into."""
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, 1 << 20):
             found = split_words(batch.column("text"), ALPHANUMERIC)
             words = [found.word(i).decode() for i in range(len(found.hashes))]
             offsets = pa.array(found.first, pa.int32())
@@ -59,13 +59,14 @@ def _corpus_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         keep = np.unpackbits(wanted).view(bool)
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in text_slices(batches, 2 << 20):
+        numbered = np.flatnonzero(keep).astype(np.int32)  # only these are counted, so memory follows the items
+        counts = np.zeros(len(numbered), np.int64)
+        for batch in text_slices(batches, 1 << 20):
             slots = _slots(split_words(batch.column("text"), ALPHANUMERIC).hashes)
             codes, distinct = pd.factorize(slots[keep[slots]])
-            counts[distinct] += np.bincount(codes, minlength=len(distinct))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+            counts[np.searchsorted(numbered, distinct)] += np.bincount(codes, minlength=len(distinct))
+        used = counts > 0
+        yield pa.RecordBatch.from_arrays([pa.array(numbered[used]), pa.array(counts[used])], ["slot", "n"])
 
     return docs.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
@@ -77,7 +78,7 @@ def _occurrences(docs: DataFrame, tokens: np.ndarray, reach: int) -> DataFrame:
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         keep = np.unpackbits(tokens).view(bool)
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, 1 << 20):
             found = split_words(batch.column("text"), ALPHANUMERIC)
             hits = np.flatnonzero(keep[_slots(found.hashes)])
             rows = np.searchsorted(found.first, hits, side="right") - 1

@@ -17,6 +17,7 @@ import heapq
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import text_slices
-from marquee.llm.words import WHITE_SPACE, split_words
+from marquee.llm.words import WHITE_SPACE, Words, split_words
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -45,24 +46,32 @@ class WordEncoder:
 
     Words of Latin letters, digits and ASCII signs go straight to the tokenizer's merge table, run by
     run, when the tokenizer lower-cases and splits them the same way (probed once); all other
-    words take its full path.  Runs seen before come from a dictionary.
+    words, and those that hold a special token, take its full path.  The ids of words seen before are kept.
     """
 
     PROBES = ("abc", "Été,", "x1.5%", "naïve--Straße!!", "a|b", "(2024)", "$$$öÿ")
 
-    def __init__(self, tokenizer_json: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 500_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.full = Tokenizer.from_str(tokenizer_json)
-        self.full.encode_special_tokens = True
         self.model = self.full.model
+        special = [re.escape(t.content) for t in self.full.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
         self.as_bytes = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in letters}
         self.runs: dict[str, list[int]] = {}
         self.remembered = remembered
         self.direct = all(self._plain(w.lower()) == self._whole([w])[0] for w in self.PROBES)
+        self.end = np.array([end_id], np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """``ids`` begins with the closing id; ``hashes`` are in order, with the place and number of each word's ids."""
+        self.ids, self.hashes = self.end, np.zeros(0, np.uint64)
+        self.at, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _whole(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.full.encode_batch_fast(words, add_special_tokens=False)]
@@ -83,7 +92,7 @@ class WordEncoder:
         rest = []
         for i, word in enumerate(words):
             low = word.lower()
-            if self.direct and _PLAIN.fullmatch(low):
+            if self.direct and _PLAIN.fullmatch(low) and not self.special.search(word):
                 out[i] = self._plain(low)
             else:
                 rest.append(i)
@@ -92,22 +101,39 @@ class WordEncoder:
         return out
 
 
-def encode_texts(texts: pa.Array, encoder: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All token ids, each text closed by ``end_id``, and where each text begins in them."""
+    def look_up(self, found: Words, distinct: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` those of each of the ``distinct`` hashes are, and how many.  ``seen`` is a place of each in ``found``."""
+        if len(self.hashes) + len(distinct) > self.remembered:
+            self._forget()
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[place] != distinct
+        new |= place == len(self.hashes)
+        if new.any():
+            spans = zip(found.starts[seen[new]].tolist(), found.ends[seen[new]].tolist())
+            by_word = self.encode([found.data[s:e].decode() for s, e in spans])
+            sizes = np.fromiter(map(len, by_word), np.int64, len(by_word))
+            at = len(self.ids) + np.cumsum(sizes) - sizes
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(by_word), np.uint32, int(sizes.sum()))])
+            hashes = np.concatenate([self.hashes, distinct[new]])
+            order = np.argsort(hashes, kind="stable")
+            self.hashes = hashes[order]
+            self.at, self.sizes = np.concatenate([self.at, at])[order], np.concatenate([self.sizes, sizes])[order]
+            place = np.searchsorted(self.hashes, distinct)
+        return self.at[place], self.sizes[place]
+
+
+def encode_texts(texts: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids, each text closed by the closing id, and where each text begins in them."""
     found = split_words(texts, _KEEP_CASE)
     codes, distinct = pd.factorize(found.hashes)
     seen = np.zeros(len(distinct), np.int64)
     seen[codes[::-1]] = np.arange(len(codes))[::-1]
-    spans = zip(found.starts[seen].tolist(), found.ends[seen].tolist())
-    by_word = encoder.encode([found.data[s:e].decode() for s, e in spans])
-    by_word.append([end_id])
-    sizes = np.fromiter(map(len, by_word), np.int64, len(by_word))
-    table = np.fromiter((t for ids in by_word for t in ids), np.uint32, int(sizes.sum()))
-    at = np.cumsum(sizes) - sizes
-    codes = np.insert(codes, found.first[1:], len(by_word) - 1)
+    at, sizes = encoder.look_up(found, distinct, seen)
+    at, sizes = np.append(at, 0), np.append(sizes, 1)
+    codes = np.insert(codes, found.first[1:], len(distinct))
     lengths = sizes[codes]
     ends = np.cumsum(lengths)
-    ids = table[np.repeat(at[codes] - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
+    ids = encoder.ids[np.repeat(at[codes] - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
     last_word = found.first[1:] + np.arange(len(texts))
     return ids, np.concatenate([[0], ends[last_word]]).astype(np.int64)
 
@@ -213,7 +239,7 @@ def pack_documents(
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = WordEncoder(tokenizer_json, end_id)
         sequence_id = TaskContext.get().partitionId() << 40
 
         def emit(held):
@@ -239,7 +265,7 @@ def pack_documents(
 
         held, tokens = [], 0  # (doc_id, all its ids, from, to)
         for batch in text_slices(batches, 2 << 20):
-            ids, first = encode_texts(batch.column("text"), encoder, end_id)
+            ids, first = encode_texts(batch.column("text"), encoder)
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 own, begin = ids[first[k] : first[k + 1]], 0
                 while begin < len(own):

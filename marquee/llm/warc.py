@@ -187,7 +187,9 @@ def read_archives(archives: DataFrame, split_bytes: int = 4 << 20, with_payload:
         if rows:
             yield batch_of()
 
-    return splits.repartition("path", "start").mapInArrow(
+    # The list of ranges is tiny: without a stated number Spark would merge it into one partition, read by one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return splits.repartition(tasks, "path", "start").mapInArrow(
         run,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )

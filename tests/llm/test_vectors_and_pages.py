@@ -55,6 +55,14 @@ def test_pages_survive_the_archive(spark, split):
         assert row.payload == (None if again else body)
 
 
+def test_ranges_are_read_by_many_tasks(spark):
+    pages = spark.range(2000).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 9).alias("html"))
+    archives = warc.write_archives(pages, fresh_dir(spark, "warc-test"))
+    assert archives.agg(F.sum("bytes")).first()[0] > 20 * 10_000
+    found = warc.read_archives(archives, split_bytes=10_000).withColumn("task", F.spark_partition_id())
+    assert found.count() == 2000 and found.select("task").distinct().count() > 1
+
+
 def test_no_pages(spark):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(table, fresh_dir(spark, "warc-test"))).count() == 0
