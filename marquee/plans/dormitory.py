@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -345,3 +345,50 @@ SELECT record_no, (SELECT coalesce(max(n), 0) FROM rr) + row_number() OVER (ORDE
   name
 FROM rr WHERE NOT has_id
 """
+
+
+STAYS_SCHEMA = "students_id bigint, room_id bigint, from_record bigint"
+
+
+def add_to_room_history(spark: SparkSession, source, target: str) -> None:
+    """Append to the table at ``target`` the stays that the student records of ``source`` begin.
+
+    Only the beginning of a stay is stored; it ends where the student's next one begins, so nothing stored is ever
+    changed.  Records up to the beginning of a student's current stay are known already, and later ones with
+    the same room begin nothing, so a delivery that comes again adds nothing.  Deliveries must come in order of record_no.
+    A student has few records, so each one's are ordered in one task.
+    """
+    rooms, _ = accept_rooms(read_declared(spark, source, "rooms", ROOMS_RAW))
+    records = read_declared(spark, source, "students", STUDENTS_RAW).select(
+        numeric_id("id").alias("students_id"), numeric_id("room").alias("room_id"), "record_no"
+    )
+    records = records.filter("students_id IS NOT NULL").join(rooms.select(F.col("rooms_id").alias("room_id")), "room_id", "left_semi").distinct()
+    stored = read_if_exists(spark, target, STAYS_SCHEMA)
+    current = stored.groupBy("students_id").agg(F.max(F.struct("from_record", "room_id")).alias("current"))
+    news = records.join(current, "students_id", "left").filter("current IS NULL OR record_no > current.from_record")
+    before = F.lag("room_id").over(Window.partitionBy("students_id").orderBy("record_no"))
+    begins = news.withColumn("before", F.coalesce(before, "current.room_id")).filter("before IS NULL OR before != room_id")
+    begins.select("students_id", "room_id", F.col("record_no").alias("from_record")).write.mode("append").parquet(target)
+
+
+def read_room_history(spark: SparkSession, target: str) -> DataFrame:
+    """Every stay of the table at ``target``; to_record is null for the current one."""
+    following = F.lead("from_record").over(Window.partitionBy("students_id").orderBy("from_record"))
+    return spark.read.schema(STAYS_SCHEMA).parquet(target).withColumn("to_record", following)
+
+
+def student_room_history(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """The rooms each student has lived in, from all their records: students_id, room_id, from_record, to_record."""
+    target = target or fresh_dir(spark, "room-history")
+    add_to_room_history(spark, source, target)
+    return read_room_history(spark, target)
+
+
+STUDENT_ROOM_HISTORY_SQL = _ACCEPT_SQL + """,
+counting AS (SELECT DISTINCT students_id, room_id, record_no FROM ss
+             WHERE students_id IS NOT NULL AND room_id IN (SELECT rooms_id FROM rooms_ok)),
+marked AS (SELECT *, lag(room_id) OVER (PARTITION BY students_id ORDER BY record_no) AS before FROM counting)
+SELECT students_id, room_id, record_no AS from_record,
+  lead(record_no) OVER (PARTITION BY students_id ORDER BY record_no) AS to_record
+FROM marked WHERE before IS NULL OR before <> room_id
+"""

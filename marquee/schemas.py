@@ -31,6 +31,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("rental_id", L), ("rental_date", TS), ("inventory_id", L), ("customer_id", L),
         ("return_date", TS), ("staff_id", L), ("last_update", TS),
     ),
+    "rental_return": _struct(("return_id", L), ("rental_id", L), ("return_date", TS), ("staff_id", L), ("last_update", TS)),
     "payment": _struct(
         ("payment_id", L), ("customer_id", L), ("staff_id", L), ("rental_id", L),
         ("amount", T.DecimalType(5, 2)), ("payment_date", TS),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RENTAL_TABLES = (
-    "film actor film_actor film_category inventory rental payment renter staff census rooms students"
+    "film actor film_actor film_category inventory rental rental_return payment renter staff census rooms students"
 ).split()
 
 
