@@ -81,7 +81,7 @@ class WordEncoder:
         for run in _RUNS.findall(word):
             known = self.runs.get(run)
             if known is None:
-                if len(self.runs) >= self.remembered:
+                if len(self.runs) >= 100_000:
                     self.runs.clear()
                 known = self.runs[run] = [t.id for t in self.model.tokenize(run.translate(self.as_bytes))]
             ids += known
@@ -264,7 +264,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(columns, names)
 
         held, tokens = [], 0  # (doc_id, all its ids, from, to)
-        for batch in text_slices(batches, 2 << 20):
+        for batch in text_slices(batches, 1 << 20):
             ids, first = encode_texts(batch.column("text"), encoder)
             for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 own, begin = ids[first[k] : first[k + 1]], 0

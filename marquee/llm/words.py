@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes computed over the raw UTF-8 bytes.
 
-A word's hash is a polynomial in its bytes modulo 2**64, read off one running sum over the whole
-buffer, so no string object is made per word.  Equal words have equal hashes everywhere; two
+A word's hash is a polynomial in its bytes modulo 2**64, read off a running sum over many words at
+once, so no string object is made per word.  Equal words have equal hashes everywhere; two
 different words share one with a chance of about 2**-64.
 """
 
@@ -19,6 +19,8 @@ WHITE_SPACE = bytes(0x20 if b in BLANKS else _LOWER[b] for b in range(256))
 #: Lower-case A-Z; words are runs of ASCII letters, digits and all non-ASCII characters.
 ALPHANUMERIC = bytes(_LOWER[b] if b >= 128 or chr(b).isalnum() else 0x20 for b in range(256))
 
+STRETCH = 1 << 17  # bytes of text hashed at once
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = np.ones((2, 1), np.uint64)
@@ -79,8 +81,14 @@ def split_words(texts: pa.Array, fold: bytes = WHITE_SPACE) -> Words:
     heads, tails = at[:-1][at[:-1] < len(a)], at[1:][at[1:] > 0] - 1
     opens[heads], closes[tails] = inside[heads], inside[tails]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _powers_up_to(len(a))
-    total = np.zeros(len(a) + 1, np.uint64)
-    np.cumsum((a.astype(np.uint64) + np.uint64(1)) * power, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes, k = np.empty(len(starts), np.uint64), 0
+    while k < len(starts):  # a stretch of words at a time, so that the 64-bit sums stay small
+        some = slice(k, max(k + 1, int(np.searchsorted(ends, starts[k] + STRETCH, side="right"))))
+        low, high = int(starts[k]), int(ends[some][-1])
+        power, inverse = _powers_up_to(high - low)
+        total = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((a[low:high].astype(np.uint64) + np.uint64(1)) * power, out=total[1:])
+        first, last = starts[some] - low, ends[some] - low
+        hashes[some] = mix((total[last] - total[first]) * inverse[first])
+        k = some.stop
     return Words(data, hashes, starts, ends, np.searchsorted(starts, at))
