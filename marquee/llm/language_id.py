@@ -193,7 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 20.0, resul
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             batch = pa.RecordBatch.from_arrays([column], ["text"])
-            rows = [row for part in text_slices([batch], 2 << 20) for row in of_slice(part.column("text"))]
+            rows = [row for part in text_slices([batch], 1 << 20) for row in of_slice(part.column("text"))]
             yield pa.array(rows, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
 
     return docs.withColumn(result, _arrow_iterator_udf(run, kind)("text"))

@@ -90,9 +90,8 @@ def _without(min_chars: int):
     def without(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
         rows = []
         for text, gone in zip(texts, lost):
-            text = text or ""
-            if gone is None or not len(gone):
-                rows.append((text, text.count("\n") + 1, 0))
+            if gone is None:
+                rows.append((None, 0, 0))
                 continue
             gone = set(map(bytes, gone))
             lines = text.split("\n")
@@ -103,6 +102,13 @@ def _without(min_chars: int):
     return without
 
 
+def _whole() -> Column:
+    """The struct of a text that loses no line."""
+    text = F.coalesce("text", F.lit(""))
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    return F.struct(text.alias("text"), (breaks + 1).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
+
+
 def drop_repeated_lines(
     docs: DataFrame, batches: int = 4, min_chars: int = 10, result: str = "lines"
 ) -> DataFrame:
@@ -132,8 +138,10 @@ def drop_repeated_lines(
         .groupBy(F.col("doc_id").alias(id_name))
         .agg(F.collect_set("line").alias(lost_name))
     )
+    loses = F.col(lost_name).isNotNull()
+    cut = _without(min_chars)(F.when(loses, F.coalesce("text", F.lit(""))), lost_name)  # other texts need not leave the JVM
     return (
         docs.join(lost, F.col("doc_id") == F.col(id_name), "left")
-        .withColumn(result, _without(min_chars)("text", lost_name))
+        .withColumn(result, F.when(loses, cut).otherwise(_whole()))
         .drop(lost_name, id_name)
     )
