@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept.  Its result is
 written as Parquet and read again before the next one starts, so a lost executor costs one stage at
-most.  All stages but the last return the columns of the documents they were given.
+most.  All stages but the last return the columns of the documents they were given.  The stages lower the
+number of rows that Spark hands to Python at once, for the whole session, as documents can be long.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, language_id, line_dedup, near_dedup, packing
-from marquee.llm.frames import free_name, read_table, stored
+from marquee.llm.frames import free_name, read_table, send_few_rows, stored
 from marquee.llm.queries import tokenizer_file
 
 
@@ -32,6 +33,7 @@ def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> Dat
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no one language makes up half of."""
+    send_few_rows(spark)
     name = free_name(docs, "language")
     found = language_id.identify(docs, language_id.train(docs), result=name)
     return found.filter((F.col(f"{name}.lang") != language_id.UNDETERMINED) & (F.col(f"{name}.score") >= 0.5)).drop(name)
@@ -39,6 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document holds; documents left without text go."""
+    send_few_rows(spark)
     name = free_name(docs, "lines")
     found = line_dedup.drop_repeated_lines(docs, result=name)
     changed = found.withColumn("text", F.when(F.col(f"{name}.n_dropped") > 0, F.col(f"{name}.text")).otherwise(F.col("text")))
@@ -50,17 +53,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    send_few_rows(spark)
     return _without(docs, lambda rows: near_dedup.group_near_duplicates(rows).filter(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    send_few_rows(spark)
     items = read_table(spark, sf_dir, "benchmark")
     return _without(docs, lambda rows: decontamination.find_contamination(rows, items).filter("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 4096."""
+    send_few_rows(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode())
 
 

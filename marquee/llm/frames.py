@@ -47,6 +47,14 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def send_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark send Python at most ``rows`` rows at once from now on in this session.  It sends 10,000 by default,
+    which with documents of some thousand characters takes over 100 MB for every running task."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column: row i holds ``values[offsets[i]:offsets[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
