@@ -4,11 +4,11 @@ A window ``partitionBy(group).orderBy(...)`` puts every row of a group in one ta
 or one copy may hold a large share of all rentals, so the sequence operators here use a
 distributed prefix scan instead:
 
-1. Range-partition the rows by (group, order) and sort inside each partition.  Range bounds are
-   sampled from the data, so a hot group is cut across many partitions.
-2. One pass per partition (``mapInArrow``, vectorised numpy) numbers rows within each group
-   segment of the partition, finds each row's predecessor and counts value runs.  The result is
-   checkpointed to the shared checkpoint folder, which fixes the partition layout for step 3.
+1. Sample range bounds of (group, order) once, give every row the number of its range and sort
+   inside each range.  A hot group is cut across many ranges.  A row's range depends on the row and the
+   bounds alone, so a task that runs again, or a second read of the rows, finds the same ranges.
+2. One pass per range (``mapInArrow``, vectorised numpy) numbers rows within each group
+   segment of the range, finds each row's predecessor and counts value runs.
 3. The first and last row of every partition form a summary with one row per partition.  A
    running sum over it gives, for each partition, what precedes its first segment (rows and
    runs of the same group in earlier partitions, and the previous value).  The carry table has
@@ -19,12 +19,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marquee.session import checkpoint_root
+SAMPLES_PER_RANGE = 20
+
+
+def _range_number(df: DataFrame, keys: Sequence[str], ranges: int) -> Column:
+    """The number of the range, from 0 to ``ranges`` - 1, that a row of ``df`` lies in by ``keys``.
+
+    Every slot of a hash of the keys gives one row to the sample, so one pass with partial aggregation finds a
+    sample whose size depends on ``ranges`` only.  The bounds become a constant that is searched by halving.
+    """
+    if ranges == 1:
+        return F.lit(0)
+    place = F.xxhash64(*keys)
+    sample = df.groupBy(F.pmod(place, F.lit(ranges * SAMPLES_PER_RANGE)).alias("_slot")).agg(
+        *[F.min_by(key, place).alias(f"k{i}") for i, key in enumerate(keys)]
+    )
+    in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*[f"k{i}" for i in range(len(keys))]))).alias("all"))
+    step = F.greatest(F.ceil(F.size("all") / F.lit(ranges)), F.lit(1))
+    bounds = in_order.select(F.to_json(F.filter("all", lambda _, i: (i > 0) & (i % step == 0)))).first()[0]
+    kind = T.StructType([T.StructField(f"k{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
+    edges = F.from_json(F.lit(bounds), T.ArrayType(kind))
+    own = F.struct(*[F.col(key).alias(f"k{i}") for i, key in enumerate(keys)])
+    halves = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    return F.aggregate(
+        halves, F.lit(0), lambda below, half: F.when(F.get(edges, below + half - 1) < own, below + half).otherwise(below)
+    )
 
 
 def _local_scan(group: Sequence[str], value: str | None, weight: str | None, schema):
@@ -38,7 +62,6 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None, sch
         import numpy as np
         import pandas as pd
         import pyarrow as pa
-        from pyspark import TaskContext
 
         # Integers stay integers beside nulls: as floats they would lose digits beyond 2**53.
         exact = {
@@ -55,7 +78,6 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None, sch
         def _batch(frame):
             return pa.RecordBatch.from_pandas(frame, schema=schema, preserve_index=False)
 
-        pid = TaskContext.get().partitionId()
         state = None
         pending = None
         for batch in batches:
@@ -81,7 +103,7 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None, sch
                 head = np.cumsum(start) == 1
             else:
                 head = np.where(carried, state["head"], False)
-            out = {"_pid": np.full(n, pid, dtype=np.int32), "_lpos": lpos.astype(np.int64), "_head": head}
+            out = {"_lpos": lpos.astype(np.int64), "_head": head}
             if weight is not None:
                 w = pdf[weight].fillna(0).to_numpy(dtype=np.int64)
                 cw = np.cumsum(w)
@@ -136,20 +158,19 @@ def ordered_scan(
     of the group (a running total that never passes through one partition).
 
     ``order`` must give a total order within each group (end it with a unique column).  An
-    empty ``group`` numbers the whole frame.
+    empty ``group`` numbers the whole frame.  ``df`` is read more than once and must hold the same rows each time.
+    Numbers that are NaN come back as null.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     group, order = list(group), list(order)
     # Instants cross into Python as epoch microseconds: no session-time-zone conversion, so a
     # wall-clock time inside a daylight-saving fold cannot shift, and int64 is cheaper to move.
     instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
     original = df
     df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
+    df = df.withColumn("_pid", _range_number(df, keys, n))
     fields = list(df.schema.fields) + [
-        T.StructField("_pid", T.IntegerType()),
         T.StructField("_lpos", T.LongType()),
         T.StructField("_head", T.BooleanType()),
     ]
@@ -162,19 +183,17 @@ def ordered_scan(
         fields += [T.StructField("_lw", T.LongType())]
     fields += [T.StructField("_first", T.BooleanType()), T.StructField("_tail", T.BooleanType())]
     local = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionById(n, "_pid")
         .sortWithinPartitions(*keys)
         .mapInArrow(_local_scan(group, value, weight, to_arrow_schema(T.StructType(fields))), T.StructType(fields))
-        .checkpoint(eager=True)
     )
 
-    first = local.filter("_first").select(
-        "_pid",
+    first = F.struct(
+        F.lit(0).alias("_any"),
         *[F.col(g).alias(f"_fg{i}") for i, g in enumerate(group)],
         *([F.col(value).alias("_fv")] if value is not None else []),
     )
-    tail = local.filter("_tail").select(
-        "_pid",
+    tail = F.struct(
         *[F.col(g).alias(f"_lg{i}") for i, g in enumerate(group)],
         (F.col("_lpos") + 1).alias("_cnt"),
         F.col("_head").alias("_single"),
@@ -183,7 +202,9 @@ def ordered_scan(
           if weight is not None else []),
     )
     w = Window.orderBy("_pid")
-    s = first.join(tail, "_pid")
+    ends = local.filter("_first OR _tail").groupBy("_pid")  # one row of each kind in a range
+    s = ends.agg(F.max(F.when(F.col("_first"), first)).alias("_f"), F.max(F.when(F.col("_tail"), tail)).alias("_t"))
+    s = s.select("_pid", "_f.*", "_t.*")
     cont = F.lag("_pid").over(w).isNotNull()
     for i in range(len(group)):
         cont = cont & F.lag(f"_lg{i}").over(w).eqNullSafe(F.col(f"_fg{i}"))

@@ -18,10 +18,11 @@ from marquee.operators.maintenance import (
     assign_surrogate_keys,
     create_table_if_absent,
     delete_set_null,
+    first_per_key,
     insert_if_absent,
     read_if_exists,
 )
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, kept
 from marquee.sources.raw import ROOMS_RAW, STUDENTS_RAW, read_declared, read_json_records
 from marquee.sources.reports import export_report
 
@@ -74,46 +75,56 @@ def _first_record(df: DataFrame, key: str) -> DataFrame:
     ).drop("_first_no")
 
 
-def accept_rooms(raw_rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rooms (rooms_id, name), rejected records (source, record_no, id, reason))."""
+def _rejected(marked: DataFrame, source: str) -> DataFrame:
+    """The records of ``marked`` that have a reason: source, record_no, id, reason."""
+    return marked.filter(F.col("reason").isNotNull()).select(F.lit(source).alias("source"), "record_no", "id", "reason")
+
+
+def classify_rooms(raw_rooms: DataFrame) -> DataFrame:
+    """Room records with rooms_id as a number and the ``reason`` for which a record is rejected, else null."""
     rooms = _first_record(raw_rooms.withColumn("rooms_id", numeric_id("id")), "rooms_id")
     reason = (
         F.when(F.col("rooms_id").isNull(), F.lit("id is not a number"))
         .when(~F.col("_first"), F.lit("repeated id"))
     )
-    marked = rooms.withColumn("reason", reason)
-    accepted = marked.filter(F.col("reason").isNull()).select("rooms_id", "name")
-    rejected = marked.filter(F.col("reason").isNotNull()).select(
-        F.lit("rooms").alias("source"), "record_no", "id", "reason"
-    )
-    return accepted, rejected
+    return rooms.withColumn("reason", reason)
 
 
-def accept_students(raw_students: DataFrame, room_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted students, rejected records) given the accepted ``room_ids`` (column rooms_id)."""
-    s = _first_record(
-        raw_students.withColumn("students_id", numeric_id("id")).withColumn("room_id", numeric_id("room")),
-        "students_id",
+def accept_rooms(raw_rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rooms (rooms_id, name), rejected records (source, record_no, id, reason))."""
+    marked = classify_rooms(raw_rooms)
+    return marked.filter("reason IS NULL").select("rooms_id", "name"), _rejected(marked, "rooms")
+
+
+def _typed_students(raw_students: DataFrame) -> DataFrame:
+    """Student records with their ids as numbers and ``bday``, the birthday as a date."""
+    numbered = raw_students.withColumn("students_id", numeric_id("id")).withColumn("room_id", numeric_id("room"))
+    return numbered.withColumn("bday", _birthday("birthday"))
+
+
+def _broken_rule() -> Column:
+    """The rule that a typed student record breaks by its own values, or null."""
+    return (
+        F.when(F.col("birthday").isNotNull() & F.col("bday").isNull(), F.lit("invalid birthday"))
+        .when(F.length("name") > MAX_NAME_LENGTH, F.lit("name too long"))
+        .when(F.length("sex") != 1, F.lit("sex is not one character"))
     )
+
+
+def classify_students(raw_students: DataFrame, room_ids: DataFrame) -> DataFrame:
+    """Typed student records with the ``reason`` for which a record is rejected, else null, given the accepted
+    ``room_ids`` (column rooms_id)."""
+    s = _first_record(_typed_students(raw_students), "students_id")
     known = room_ids.select(F.col("rooms_id").alias("_room")).distinct().withColumn("_known", F.lit(True))
-    s = s.join(known, s["room_id"] == known["_room"], "left").withColumn("bday", _birthday("birthday"))
+    s = s.join(known, s["room_id"] == known["_room"], "left")
     reason = (
         F.when(F.col("students_id").isNull(), F.lit("id is not a number"))
         .when(~F.col("_first"), F.lit("repeated id"))
         .when(F.col("room_id").isNull(), F.lit("room is not a number"))
         .when(F.col("_known").isNull(), F.lit("unknown room"))
-        .when(F.col("birthday").isNotNull() & F.col("bday").isNull(), F.lit("invalid birthday"))
-        .when(F.length("name") > MAX_NAME_LENGTH, F.lit("name too long"))
-        .when(F.length("sex") != 1, F.lit("sex is not one character"))
-    )
-    marked = s.withColumn("reason", reason)
-    accepted = marked.filter(F.col("reason").isNull()).select(
-        "students_id", "name", F.col("bday").alias("birthday"), "sex", "room_id"
+        .otherwise(_broken_rule())
     )
-    rejected = marked.filter(F.col("reason").isNotNull()).select(
-        F.lit("students").alias("source"), "record_no", "id", "reason"
-    )
-    return accepted, rejected
+    return s.withColumn("reason", reason)
 
 
 def json_delivery(spark: SparkSession, rooms_path: str, students_path: str) -> dict[str, DataFrame]:
@@ -125,11 +136,23 @@ def json_delivery(spark: SparkSession, rooms_path: str, students_path: str) -> d
     }
 
 
+def residents(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
+    """(accepted rooms, students) of a delivery for reports that join the two.
+
+    One aggregate per table keeps the first record of each id, so each delivery is read once.  Students of unknown
+    rooms are still among them: they go in the join with the rooms, which every report makes anyway.
+    """
+    numbered = read_declared(spark, source, "rooms", ROOMS_RAW).withColumn("rooms_id", numeric_id("id"))
+    rooms = first_per_key(numbered.filter("rooms_id IS NOT NULL"), ["rooms_id"], "record_no").select("rooms_id", "name")
+    typed = _typed_students(read_declared(spark, source, "students", STUDENTS_RAW)).filter("students_id IS NOT NULL")
+    firsts = first_per_key(typed, ["students_id"], "record_no").filter(F.col("room_id").isNotNull() & _broken_rule().isNull())
+    return rooms, firsts.select("students_id", "name", F.col("bday").alias("birthday"), "sex", "room_id")
+
+
 def accepted_tables(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
     """Accepted (rooms, students) of a delivery, without writing anything."""
-    rooms, _ = accept_rooms(read_declared(spark, source, "rooms", ROOMS_RAW))
-    students, _ = accept_students(read_declared(spark, source, "students", STUDENTS_RAW), rooms)
-    return rooms, students
+    rooms, students = residents(spark, source)
+    return rooms, students.join(rooms.select(F.col("rooms_id").alias("room_id")), "room_id", "left_semi").select(*students.columns)
 
 
 def _of_delivery(rejected: DataFrame, raw: DataFrame) -> DataFrame:
@@ -147,15 +170,21 @@ def load_dormitory(spark: SparkSession, source, target: str) -> dict[str, str]:
     paths = {t: os.path.join(target, t) for t in ("rooms", "students", "quarantine")}
     raw_rooms = read_declared(spark, source, "rooms", ROOMS_RAW)
     raw_students = read_declared(spark, source, "students", STUDENTS_RAW)
-    rooms, bad_rooms = accept_rooms(raw_rooms)
-    stored_rooms = read_if_exists(spark, paths["rooms"], ROOMS_SCHEMA)
-    known_rooms = rooms.select("rooms_id").unionByName(stored_rooms.select("rooms_id"))
-    students, bad_students = accept_students(raw_students, known_rooms)
-    # Accepted rows are already one per id, and record_no is unique per source.
-    insert_if_absent(spark, rooms, ["rooms_id"], paths["rooms"], unique=True)
-    insert_if_absent(spark, students, ["students_id"], paths["students"], unique=True)
-    rejected = _of_delivery(bad_rooms, raw_rooms).unionByName(_of_delivery(bad_students, raw_students))
-    insert_if_absent(spark, rejected, ["delivery", "source", "record_no"], paths["quarantine"], unique=True)
+    with kept(classify_rooms(raw_rooms)) as marked_rooms:
+        rooms = marked_rooms.filter("reason IS NULL").select("rooms_id", "name")
+        stored_rooms = read_if_exists(spark, paths["rooms"], ROOMS_SCHEMA)
+        known_rooms = rooms.select("rooms_id").unionByName(stored_rooms.select("rooms_id"))
+        with kept(classify_students(raw_students, known_rooms)) as marked_students:
+            students = marked_students.filter("reason IS NULL").select(
+                "students_id", "name", F.col("bday").alias("birthday"), "sex", "room_id"
+            )
+            # Accepted rows are already one per id, and record_no is unique per source.
+            insert_if_absent(spark, rooms, ["rooms_id"], paths["rooms"], unique=True)
+            insert_if_absent(spark, students, ["students_id"], paths["students"], unique=True)
+            rejected = _of_delivery(_rejected(marked_rooms, "rooms"), raw_rooms).unionByName(
+                _of_delivery(_rejected(marked_students, "students"), raw_students)
+            )
+            insert_if_absent(spark, rejected, ["delivery", "source", "record_no"], paths["quarantine"], unique=True)
     return paths
 
 
@@ -204,7 +233,7 @@ def occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def room_occupancy(spark: SparkSession, source) -> DataFrame:
-    rooms, students = accepted_tables(spark, source)
+    rooms, students = residents(spark, source)
     return occupancy(rooms, students)
 
 
@@ -216,7 +245,7 @@ GROUP BY r.name ORDER BY student_count DESC
 
 
 def _ages(spark, source, as_of) -> DataFrame:
-    rooms, students = accepted_tables(spark, source)
+    rooms, students = residents(spark, source)
     ages = students.select(
         F.col("room_id").alias("rooms_id"), whole_years(F.col("birthday"), day(as_of)).alias("age")
     )
@@ -256,7 +285,7 @@ GROUP BY r.name ORDER BY age_range DESC NULLS FIRST, r.name ASC NULLS LAST LIMIT
 
 def rooms_mixed_sex(spark: SparkSession, source) -> DataFrame:
     """Rooms (by id) whose students carry more than one distinct non-null sex."""
-    rooms, students = accepted_tables(spark, source)
+    rooms, students = residents(spark, source)
     mixed = (
         students.filter(F.col("sex").isNotNull())
         .select(F.col("room_id").alias("rooms_id"), "sex")
@@ -293,7 +322,8 @@ def dormitory_report_export(
     rooms = spark.read.schema(ROOMS_SCHEMA).parquet(paths["rooms"])
     students = spark.read.schema(STUDENTS_SCHEMA).parquet(paths["students"])
     report = occupancy(rooms, students)
-    written = {fmt: export_report(report, os.path.join(target, f"report.{fmt}"), fmt) for fmt in formats}
+    with kept(report):
+        written = {fmt: export_report(report, os.path.join(target, f"report.{fmt}"), fmt) for fmt in formats}
     schema = "name string, student_count bigint"
     first = formats[0]
     reader = spark.read.schema(schema)
@@ -309,9 +339,10 @@ def delete_rooms(
 ) -> DataFrame:
     """Delete the ``deleted`` rooms (column rooms_id), clear their students' room, write both
     tables under ``target`` and return the updated students table."""
-    kept, cleared = delete_set_null(rooms, students, deleted, "rooms_id", "room_id")
-    kept.write.mode("errorifexists").parquet(os.path.join(target, "rooms"))
-    cleared.write.mode("errorifexists").parquet(os.path.join(target, "students"))
+    with kept(rooms), kept(deleted):
+        left, cleared = delete_set_null(rooms, students, deleted, "rooms_id", "room_id")
+        left.write.mode("errorifexists").parquet(os.path.join(target, "rooms"))
+        cleared.write.mode("errorifexists").parquet(os.path.join(target, "students"))
     return spark.read.schema(STUDENTS_SCHEMA).parquet(os.path.join(target, "students"))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC wall clock, adaptive execution with skew-join splitting,
 # Arrow for the few pandas steps, and a disk-backed state store for streams whose state grows.
@@ -56,3 +58,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared checkpoint root, one per call."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once for all that is written within the block, in memory or on the executors' disks; what a
+    lost executor held is computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -3,7 +3,7 @@ relational queries."""
 
 import pytest
 
-from marquee.plans import census, rental, stock, views
+from marquee.plans import census, dormitory, rental, stock, views
 
 
 def plan_text(df):
@@ -52,3 +52,11 @@ def test_diagonal_rows_limited_per_task(spark, sf001):
     from marquee.plans.vectors import category_diagonal_product
 
     assert "WindowGroupLimit" in plan_text(category_diagonal_product(spark, sf001))
+
+
+@pytest.mark.parametrize(
+    "query", [dormitory.room_occupancy, dormitory.rooms_lowest_avg_age, dormitory.rooms_widest_age_range, dormitory.rooms_mixed_sex]
+)
+def test_room_reports_read_each_delivery_once(spark, sf001, query):
+    text = plan_text(query(spark, sf001))
+    assert text.count("FileScan") == 2 and text.count("/rooms.parquet") == text.count("/students.parquet") == 1

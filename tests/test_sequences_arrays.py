@@ -1,6 +1,7 @@
 """Sequence and array operators on made-up rows: known answers, laws and independence from partitioning."""
 
 import datetime
+import os
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from marquee.functions.arrays import exact_product, matches_patterns, negate_bet
 from marquee.operators import stats
 from marquee.operators.sequence import ordered_scan
 from marquee.plans import vectors
+from marquee.session import checkpoint_root
 from tests.frames import T0, frames, rental as r, ts
 
 
@@ -183,3 +185,24 @@ def test_store_pairs_scan_each_table_once(spark, sf001):
     pairs.collect()
     ran = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert ran.count("rental.parquet") == 1
+
+
+def test_ordered_scan_leaves_no_files_and_splits_a_hot_group(spark):
+    before = checkpoint_root(spark)
+    held = set(os.listdir(before))
+    rows = spark.range(40_000).select(F.when(F.col("id") < 39_000, 1).otherwise(F.col("id")).alias("g"), (-F.col("id")).alias("o"))
+    scanned = ordered_scan(rows, ["g"], ["o"], num_partitions=8)
+    assert scanned.agg(F.max("pos")).first()[0] == 38_999
+    sizes = sorted(x["n"] for x in scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+    assert len(sizes) == 8 and sizes[-1] < 3 * 40_000 / 8
+    assert set(os.listdir(before)) == held
+
+
+def test_ordered_scan_takes_keys_of_any_ordered_type(spark):
+    rows = [("b", 1.5), (None, 2.0), ("a\"\\é", 7.0), ("a\"\\é", None), ("", -0.5), ("b", float("inf")), ("b", 1.0)]
+    scanned = ordered_scan(spark.createDataFrame(rows, "g string, o double"), ["g"], ["o"], num_partitions=3)
+    got = {(x.g, str(x.o)): x.pos for x in scanned.collect()}
+    assert got == {
+        ("b", "1.0"): 0, ("b", "1.5"): 1, ("b", "inf"): 2, (None, "2.0"): 0, ("a\"\\é", "None"): 0, ("a\"\\é", "7.0"): 1, ("", "-0.5"): 0,
+    }
+    assert ordered_scan(spark.createDataFrame([], "g string, o double"), ["g"], ["o"], num_partitions=3).count() == 0
