@@ -8,42 +8,33 @@ of the next level, so the number of runs to join with stays small.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import free_name, stored, text_slices
+from marquee.llm.frames import free_name, stored
 
 _BLANKS = " \t\n\x0b\x0c\r"
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _hashes(text: str | None, min_chars: int) -> list[bytes | None]:
-    """For each line the hash of its key (stripped, A-Z lower-cased), or None if that is short."""
-    out = []
-    for line in (text or "").split("\n"):
-        key = line.strip(_BLANKS)
-        out.append(hashlib.blake2b(key.encode().lower(), digest_size=16).digest() if len(key) >= min_chars else None)
-    return out
+def _key(line: Column) -> Column:
+    """``line`` without the white space around it, A-Z in lower case."""
+    bare = F.btrim(line, F.lit(_BLANKS))
+    ascii_only = F.octet_length(bare) == F.length(bare)  # lower() is much faster, but changes other letters as well
+    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, _CAPITALS, _CAPITALS.lower()))
 
 
-def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The distinct (line, doc_id) of documents that have a doc_id."""
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-    def run(batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 20):
-            lines, ids = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = set(_hashes(text, min_chars)) - {None}
-                lines += own
-                ids += [doc_id] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), pa.array(ids, pa.int64())], ["line", "doc_id"])
 
-    known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return known.mapInArrow(run, "line binary, doc_id long")
+def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The hash of each long enough line of documents that have a doc_id: line, doc_id, version (a hash of the whole
+    text, which tells rows of one doc_id apart) and place (from 0)."""
+    known = docs.filter(F.col("doc_id").isNotNull())
+    lines = known.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.posexplode(_lines(F.col("text"))).alias("place", "own"))
+    keys = lines.select("doc_id", "version", "place", _key(F.col("own")).alias("key")).filter(F.length("key") >= min_chars)
+    return keys.select(F.unhex(F.md5("key")).alias("line"), "doc_id", "version", "place")
 
 
 class LineRuns:
@@ -85,21 +76,15 @@ class LineRuns:
         return out
 
 
-def _without(min_chars: int):
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
-    def without(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, gone in zip(texts, lost):
-            if gone is None:
-                rows.append((None, 0, 0))
-                continue
-            gone = set(map(bytes, gone))
-            lines = text.split("\n")
-            kept = [line for line, h in zip(lines, _hashes(text, min_chars)) if h not in gone]
-            rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+def _cut(text: Column, lost: Column) -> Column:
+    """The struct of a text that loses the lines at the places ``lost``."""
+
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+        kept = F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
+        return F.struct(kept.alias("text"), F.size(lines).cast("long").alias("n_lines"), F.size(lost).cast("long").alias("n_dropped"))
 
-    return without
+    return F.transform(F.array(_lines(text)), rest)[0]  # as an argument the lines are split once, not for every place
 
 
 def _whole() -> Column:
@@ -132,16 +117,15 @@ def drop_repeated_lines(
         if high is not None:
             part &= F.col("doc_id") <= high
         index.add(lines.filter(part))
-    lost_name, id_name = free_name(docs, "lost_lines"), free_name(docs, "lost_from")
+    lost_name, id_name, version_name = (free_name(docs, name) for name in ("lost_lines", "lost_from", "lost_version"))
     lost = (
         lines.join(index.owners(), ["line", "doc_id"], "left_anti")
-        .groupBy(F.col("doc_id").alias(id_name))
-        .agg(F.collect_set("line").alias(lost_name))
+        .groupBy(F.col("doc_id").alias(id_name), F.col("version").alias(version_name))
+        .agg(F.collect_set("place").alias(lost_name))
     )
-    loses = F.col(lost_name).isNotNull()
-    cut = _without(min_chars)(F.when(loses, F.coalesce("text", F.lit(""))), lost_name)  # other texts need not leave the JVM
+    same = (F.col("doc_id") == F.col(id_name)) & (F.xxhash64("text") == F.col(version_name))
     return (
-        docs.join(lost, F.col("doc_id") == F.col(id_name), "left")
-        .withColumn(result, F.when(loses, cut).otherwise(_whole()))
-        .drop(lost_name, id_name)
+        docs.join(lost.hint("shuffle_hash"), same, "left")  # a few bytes for each lost line, so that texts need no sorting
+        .withColumn(result, F.when(F.col(lost_name).isNotNull(), _cut(F.col("text"), F.col(lost_name))).otherwise(_whole()))
+        .drop(lost_name, id_name, version_name)
     )
