@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.time import utc_date
 from marquee.schemas import PAYMENT_SCHEMA
-from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
+from marquee.streaming.changelog import changelog_writer, latest_versions, state_settings
 
 
 DAILY_REVENUE_SCHEMA = T.StructType(
@@ -50,7 +50,7 @@ def start_daily_store_revenue(
         .foreachBatch(changelog_writer(log))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import RENTAL_SCHEMA
-from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
+from marquee.streaming.changelog import changelog_writer, latest_versions, state_settings
 
 OPEN_COPIES_SCHEMA = T.StructType(
     [
@@ -40,18 +40,18 @@ def start_rental_ingest(
     """Append each rental_id once to the Parquet table ``sink``.
 
     ``partitions`` sets the number of state partitions on the first start (see
-    ``state_partitions``); a restart keeps the count stored in the checkpoint.
+    ``state_settings``); a restart keeps the count stored in the checkpoint.
 
     Copies of a rental may arrive in different batches or long after the first, and late rows
     are never dropped, so the seen rental_ids are kept in the state store without a watermark
-    (one small entry per rental; use the RocksDB state store provider for large tables).  The
-    file sink commits each batch through its metadata log together with the checkpoint, which
+    (one small entry per rental, on disk).  Every batch visits all parts of the state, so a large
+    backlog is best read with many ``files_per_batch``.  The file sink commits each batch through its metadata log together with the checkpoint, which
     makes the output exactly-once across restarts.
     """
     stream = rental_stream(spark, landing, files_per_batch).dropDuplicates(["rental_id"])
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start(sink)
 
 
@@ -83,7 +83,7 @@ def start_open_copies(
         .foreachBatch(changelog_writer(log))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start()
 
 

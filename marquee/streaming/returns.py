@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import SCHEMAS
-from marquee.streaming.changelog import changelog_writer, latest_versions, state_partitions
+from marquee.streaming.changelog import changelog_writer, latest_versions, state_settings
 from marquee.streaming.rentals import rental_stream
 
 OPEN_RENTALS_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ def start_open_rentals(
     state = opened.union(came_back).groupBy("rental_id").agg(F.max("inventory_id").alias("inventory_id"), F.max("returned").alias("returned"))
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(changelog_writer(log))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start()
 
 

@@ -183,6 +183,16 @@ def test_stream_state_partitions_are_set_only_for_the_start(spark, tmp_path):
     assert [x.rental_id for x in rental_stream.read_ingested_rentals(spark, sink).collect()] == [1]
 
 
+def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    _land(spark, [r(1, T0, 1, 1)], RENTAL, landing, 0)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    rental_stream.start_rental_ingest(spark, landing, sink, ckpt, partitions=1).awaitTermination()
+    assert spark.conf.get(provider, None) == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+
+
 def test_changelog_compaction_keeps_the_current_table(spark, tmp_path):
     from marquee.streaming.changelog import compact_changelog
 
