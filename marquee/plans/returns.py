@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.catalog import Catalog, catalog
 from marquee.functions.time import MICROS_PER_HOUR, instant, whole_days_between
 from marquee.operators.sequence import ordered_scan
-from marquee.session import fresh_dir
+from marquee.session import fresh_dir, kept, shuffles_for
 
 AS_OF = "2025-01-01T00:00:00Z"
 
@@ -22,42 +22,44 @@ def returned_rentals(cat: Catalog, *columns: str) -> DataFrame:
     return rentals.select("rental_id", *columns, F.coalesce("return_date", "later").alias("returned"))
 
 
-def _running(events: DataFrame, *group: str) -> DataFrame:
-    """``events`` (group, at, change) with at most one row per moment and no zero changes, and for each what was out
-    before it (``offset``) and since when (``prev``)."""
-    merged = events.groupBy(*group, "at").agg(F.sum("change").alias("change")).filter("change != 0")
-    return ordered_scan(merged, group, ["at"], value="at", weight="change")
+def _changes(events: DataFrame, *group: str) -> DataFrame:
+    """``events`` (group, at, change) with at most one row per moment and no zero changes."""
+    return events.groupBy(*group, "at").agg(F.sum("change").alias("change")).filter("change != 0")
 
 
-def film_stockout_hours(spark: SparkSession, source, as_of: str = AS_OF) -> DataFrame:
+def _running(changes: DataFrame, *group: str) -> DataFrame:
+    """``changes`` and for each what was out before it (``offset``) and since when (``prev``)."""
+    return ordered_scan(changes, group, ["at"], value="at", weight="change")
+
+
+def film_stockout_hours(spark: SparkSession, source, as_of: str = AS_OF, target: str | None = None) -> DataFrame:
     """Per store and film, how long all copies were out at once until ``as_of``, and in how many unbroken stretches.
 
     Rentals become changes in the number of rentals that hold a copy.  A copy is out while that is above zero, so
     overlapping rentals count once; the same sum over the copies of a film says when none was left.  Both sums
-    are ordered scans, which split a much rented film over many tasks.  Films with a copy that was never
-    rented leave before that.
+    are ordered scans, which split a much rented film over many tasks.  The changes are computed once for all passes
+    of a scan, and the result is written to ``target``.
     """
     cat = catalog(spark, source)
+    target = target or fresh_dir(spark, "stockouts")
     end = F.least(F.coalesce("returned", instant(as_of)), instant(as_of))
     rentals = returned_rentals(cat, "inventory_id", "rental_date").select("inventory_id", F.col("rental_date").alias("start"), end.alias("end"))
     copies = cat.inventory.select("inventory_id", "store_id", "film_id")
     owned = copies.groupBy("store_id", "film_id").agg(F.count("*").alias("copies"))
-    rented = rentals.filter("start < end").join(copies, "inventory_id")
-    held = rented.groupBy("inventory_id", "store_id", "film_id").agg(F.lit(1).alias("one")).groupBy("store_id", "film_id").agg(F.count("*").alias("copies"))
-    all_rented = owned.join(held, ["store_id", "film_id", "copies"], "left_semi")
     changes = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))
-    rented = rented.join(all_rented, ["store_id", "film_id"], "left_semi").select("store_id", "film_id", "inventory_id", changes.alias("e"))
-    by_copy = _running(rented.select("store_id", "film_id", "inventory_id", "e.*"), "store_id", "film_id", "inventory_id")
-    out, back = F.col("offset") == 0, F.col("offset") + F.col("change") == 0
-    moves = by_copy.filter(out | back).select("store_id", "film_id", "at", F.when(out, 1).otherwise(-1).alias("change"))
-    by_film = _running(moves, "store_id", "film_id").join(all_rented, ["store_id", "film_id"])
-    micros = F.unix_micros("at") - F.unix_micros("prev")
-    return (
-        by_film.filter(F.col("offset") == F.col("copies"))
-        .groupBy("store_id", "film_id", "copies")
-        .agg((F.sum(micros) / MICROS_PER_HOUR).alias("hours"), F.count("*").alias("stretches"))
-        .select("store_id", "film_id", "copies", "hours", "stretches")
-    )
+    rented = rentals.filter("start < end").join(copies, "inventory_id").select("store_id", "film_id", "inventory_id", changes.alias("e"))
+    film, copy = ("store_id", "film_id"), ("store_id", "film_id", "inventory_id")
+    with shuffles_for(spark, cat.rental.count()), kept(_changes(rented.select(*copy, "e.*"), *copy)) as of_copies:
+        out, back = F.col("offset") == 0, F.col("offset") + F.col("change") == 0
+        moves = _running(of_copies, *copy).filter(out | back).select(*film, "at", F.when(out, 1).otherwise(-1).alias("change"))
+        with kept(_changes(moves, *film)) as of_films:
+            micros = F.unix_micros("at") - F.unix_micros("prev")
+            by_number_out = _running(of_films, *film).groupBy(*film, F.col("offset").alias("copies")).agg(
+                (F.sum(micros) / MICROS_PER_HOUR).alias("hours"), F.count("*").alias("stretches")
+            )
+            stockouts = by_number_out.join(owned, [*film, "copies"], "left_semi")
+            stockouts.select(*film, "copies", "hours", "stretches").write.parquet(target)
+    return spark.read.schema(stockouts.schema).parquet(target)
 
 
 def rental_payment_reconciliation(spark: SparkSession, source) -> DataFrame:

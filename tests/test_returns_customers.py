@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import session
 from marquee.operators.graph import components
 from marquee.plans import customers, dormitory, returns
 from marquee.sources.sql import Statements, attach_schema
@@ -54,6 +55,17 @@ def test_stockouts_of_open_and_odd_rentals(spark):
     assert stockouts(spark, [rental(1, hour(1), 1, 1, hour(2)), rental(2, hour(3), 7, 1)], copies=(1,)) == {(10, 1, 24.0, 1)}
 
 
+def test_stockouts_of_more_rentals_use_more_partitions(spark, monkeypatch):
+    """30 rentals, at most two in a partition."""
+    key, seen, scan = "spark.sql.shuffle.partitions", [], returns.ordered_scan
+    before = spark.conf.get(key)
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2, raising=False)
+    monkeypatch.setattr(returns, "ordered_scan", lambda *a, **b: seen.append(int(spark.conf.get(key))) or scan(*a, **b))
+    rentals = [rental(i, hour(1 + i // 2), 1 + i % 2, 1, hour(1 + i // 2, 3)) for i in range(30)]
+    assert stockouts(spark, rentals) == {(10, 2, 45.0, 15)}
+    assert seen == [15, 15] and spark.conf.get(key) == before
+
+
 def test_reconciliation_lists_what_differs(spark):
     rentals = [
         rental(1, hour(1), 1, 5, hour(4)),  # on time, paid

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import exact_product, matches_patterns, negate_between, not_constant, zero_first_max
-from marquee.operators import stats
+from marquee.operators import sequence, stats
 from marquee.operators.sequence import ordered_scan
 from marquee.plans import vectors
 from marquee.session import checkpoint_root
@@ -198,6 +198,14 @@ def test_ordered_scan_leaves_no_files_and_splits_a_hot_group(spark):
     assert set(os.listdir(before)) == held
 
 
+def test_ordered_scan_cuts_a_larger_frame_into_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_RANGE", 1_000)
+    scanned = ordered_scan(spark.range(40_000).select(F.lit(1).alias("g"), "id"), ["g"], ["id"])
+    assert scanned.filter("pos <> id").count() == 0
+    sizes = [x["n"] for x in scanned.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 2_000
+
+
 def test_ordered_scan_takes_keys_of_any_ordered_type(spark):
     rows = [("b", 1.5), (None, 2.0), ("a\"\\é", 7.0), ("a\"\\é", None), ("", -0.5), ("b", float("inf")), ("b", 1.0)]
     scanned = ordered_scan(spark.createDataFrame(rows, "g string, o double"), ["g"], ["o"], num_partitions=3)
