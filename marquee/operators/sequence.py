film_stockout_hours: deal out and sort the changes of stock once

Symptom: Each of the two ordered scans shuffled, sorted and scanned all changes of stock twice, once to find what precedes each range and once for the result.
Evidence: The event log showed two stages that each wrote the same 4.6 million rows, then two that each sorted them and passed them through Python; Spark does not reuse a shuffle that reads a cached table.
Fix: Without run numbers, an ordered scan sums up what precedes a range with a plain aggregate over the few groups that a range bound cuts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 1029 s, shuffle 4.37 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 944 -> 944 MB; at 6 GB of input CPU 6427 -> 3210 s, shuffle 19.88 -> 14.82 GB, spill 0.00 -> 0.00 GB, read 16.75 -> 16.81 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 2047 -> 965 s, shuffle 3.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 944 -> 944 MB.

@@ -13,11 +13,15 @@ distributed prefix scan instead:
    running sum over it gives, for each partition, what precedes its first segment (rows and
    runs of the same group in earlier partitions, and the previous value).  The carry table has
    one row per partition, so broadcasting it is bounded by the partition count, not the data.
+
+Where runs are not asked for, step 3 needs no order: only a group that holds a bound can lie in several ranges, and its
+rows are summed up per range straight from the input.  The rows are then dealt out, sorted and scanned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,16 +33,18 @@ SAMPLES = 10_000  # at least, where the number of ranges is only known after the
 ROWS_PER_RANGE = 250_000
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool) -> tuple[Column, int]:
-    """The number of the range that a row of ``df`` lies in by ``keys``, from 0, and how many ranges there are.
+def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool) -> tuple[Column, int, Column]:
+    """The number of the range that a row of ``df`` lies in by ``keys``, from 0, how many ranges there are, and the
+    bounds between them: an array of structs (k0, k1, ...) of the highest keys of each range but the last.
 
     These are ``ranges`` or, unless that is ``fixed``, as many more as keep them near ``ROWS_PER_RANGE`` rows, so that
     a task needs no more memory for a larger table.  Every slot of a hash of the keys gives one row to the sample, so
     one pass with partial aggregation finds a sample of bounded size and counts the rows.  The bounds become a
     constant that is searched by halving.
     """
+    kind = T.StructType([T.StructField(f"k{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
     if fixed and ranges == 1:
-        return F.lit(0), 1
+        return F.lit(0), 1, F.array().cast(T.ArrayType(kind))
     place = F.xxhash64(*keys)
     slots = ranges * SAMPLES_PER_RANGE if fixed else max(ranges * SAMPLES_PER_RANGE, SAMPLES)
     sample = df.groupBy(F.pmod(place, F.lit(slots)).alias("_slot")).agg(
@@ -50,14 +56,37 @@ def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool)
     wanted = F.lit(ranges) if fixed else F.greatest(F.lit(ranges), F.ceil(F.col("n") / F.lit(ROWS_PER_RANGE)))
     step = F.greatest(F.ceil(F.size("all") / wanted), F.lit(1))
     bounds, ranges = in_order.select(F.to_json(F.filter("all", lambda _, i: (i > 0) & (i % step == 0))), wanted).first()
-    kind = T.StructType([T.StructField(f"k{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
     edges = F.from_json(F.lit(bounds), T.ArrayType(kind))
     own = F.struct(*[F.col(key).alias(f"k{i}") for i, key in enumerate(keys)])
     halves = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
     number = F.aggregate(
         halves, F.lit(0), lambda below, half: F.when(F.get(edges, below + half - 1) < own, below + half).otherwise(below)
     )
-    return number, ranges
+    return number, ranges, edges
+
+
+def _sums_before(
+    df: DataFrame, number: Column, edges: Column, group: Sequence[str], order: Sequence[str], value: str | None, weight: str | None
+) -> DataFrame:
+    """For each range that begins within a group, what the group has in earlier ranges: its rows, their weight and the last value."""
+    bounds = df.sparkSession.range(1).select(F.explode(edges).alias("_bound"))
+    cut = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_bound.k{i}")) for i, g in enumerate(group)], F.lit(True))
+    sums = [F.count("*").alias("_cnt")]
+    if weight is not None:
+        sums.append(F.coalesce(F.sum(weight), F.lit(0)).alias("_wsum"))
+    if value is not None:
+        may_be_nan = isinstance(df.schema[value].dataType, (T.FloatType, T.DoubleType))
+        last = F.nullif(F.col(value), F.lit(float("nan"))) if may_be_nan else F.col(value)
+        sums.append(F.max_by(last, F.struct(*order)).alias("_lv"))
+    parts = df.join(F.broadcast(bounds), cut, "left_semi").withColumn("_pid", number).groupBy("_pid", *group).agg(*sums)
+    w = Window.partitionBy(*group).orderBy("_pid")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    carry = [F.lag("_pid").over(w).isNotNull().alias("_cont"), F.sum("_cnt").over(earlier).alias("_pos_off")]
+    if weight is not None:
+        carry.append(F.sum("_wsum").over(earlier).alias("_w_off"))
+    if value is not None:
+        carry.append(F.lag("_lv").over(w).alias("_plv"))
+    return parts.select("_pid", *carry).filter("_cont")
 
 
 def _local_scan(group: Sequence[str], value: str | None, weight: str | None, schema):
@@ -152,53 +181,8 @@ def _local_scan(group: Sequence[str], value: str | None, weight: str | None, sch
     return scan
 
 
-def ordered_scan(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    value: str | None = None,
-    num_partitions: int | None = None,
-    weight: str | None = None,
-) -> DataFrame:
-    """Adds ``pos`` (0-based position within the group in ``order``) and, with ``value``,
-    ``prev`` (the previous row's value within the group, null for the first) and ``run``
-    (0-based number of the run of equal consecutive values the row belongs to).  With an
-    integer ``weight`` column it adds ``offset``, the sum of the weights of the earlier rows
-    of the group (a running total that never passes through one partition).
-
-    ``order`` must give a total order within each group (end it with a unique column).  An
-    empty ``group`` numbers the whole frame.  Without ``num_partitions`` their number is that of Spark's shuffles, or
-    more for a large frame.  ``df`` is read more than once and must hold the same rows each time.
-    Numbers that are NaN come back as null.
-    """
-    group, order = list(group), list(order)
-    # Instants cross into Python as epoch microseconds: no session-time-zone conversion, so a
-    # wall-clock time inside a daylight-saving fold cannot shift, and int64 is cheaper to move.
-    instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    original = df
-    df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group, *order]
-    number, n = _range_number(df, keys, n, fixed=num_partitions is not None)
-    df = df.withColumn("_pid", number)
-    fields = list(df.schema.fields) + [
-        T.StructField("_lpos", T.LongType()),
-        T.StructField("_head", T.BooleanType()),
-    ]
-    if value is not None:
-        fields += [
-            T.StructField("_lprev", df.schema[value].dataType),
-            T.StructField("_lrun", T.LongType()),
-        ]
-    if weight is not None:
-        fields += [T.StructField("_lw", T.LongType())]
-    fields += [T.StructField("_first", T.BooleanType()), T.StructField("_tail", T.BooleanType())]
-    local = (
-        df.repartitionById(n, "_pid")
-        .sortWithinPartitions(*keys)
-        .mapInArrow(_local_scan(group, value, weight, to_arrow_schema(T.StructType(fields))), T.StructType(fields))
-    )
-
+def _ends_before(local: DataFrame, group: Sequence[str], value: str | None, weight: str | None) -> DataFrame:
+    """For each range of the scanned rows ``local``, what precedes its first segment, from the first and last row of every range."""
     first = F.struct(
         F.lit(0).alias("_any"),
         *[F.col(g).alias(f"_fg{i}") for i, g in enumerate(group)],
@@ -245,10 +229,63 @@ def ordered_scan(
             .alias("_run_off"),
             F.when(F.col("_cont"), F.lag("_lv").over(w)).alias("_plv"),
         ]
-    carry = F.broadcast(s.select(*carry_cols))
+    return s.select(*carry_cols)
+
+
+def ordered_scan(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str | None = None,
+    num_partitions: int | None = None,
+    weight: str | None = None,
+    runs: bool = True,
+) -> DataFrame:
+    """Adds ``pos`` (0-based position within the group in ``order``) and, with ``value``,
+    ``prev`` (the previous row's value within the group, null for the first) and ``run``
+    (0-based number of the run of equal consecutive values the row belongs to).  With an
+    integer ``weight`` column it adds ``offset``, the sum of the weights of the earlier rows
+    of the group (a running total that never passes through one partition).
 
-    joined = local.join(carry, "_pid")
-    head_cont = F.col("_head") & F.col("_cont")
+    ``runs=False`` leaves ``run`` out.  Then the rows are sorted and scanned once instead of twice, for one more plain
+    read of ``df``: the better choice where ``df`` is kept.
+
+    ``order`` must give a total order within each group (end it with a unique column).  An
+    empty ``group`` numbers the whole frame.  Without ``num_partitions`` their number is that of Spark's shuffles, or
+    more for a large frame.  ``df`` is read more than once and must hold the same rows each time.
+    Numbers that are NaN come back as null.
+    """
+    group, order = list(group), list(order)
+    # Instants cross into Python as epoch microseconds: no session-time-zone conversion, so a
+    # wall-clock time inside a daylight-saving fold cannot shift, and int64 is cheaper to move.
+    instants = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    original = df
+    df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order]
+    number, n, edges = _range_number(df, keys, n, fixed=num_partitions is not None)
+    unnumbered, df = df, df.withColumn("_pid", number)
+    fields = list(df.schema.fields) + [
+        T.StructField("_lpos", T.LongType()),
+        T.StructField("_head", T.BooleanType()),
+    ]
+    if value is not None:
+        fields += [
+            T.StructField("_lprev", df.schema[value].dataType),
+            T.StructField("_lrun", T.LongType()),
+        ]
+    if weight is not None:
+        fields += [T.StructField("_lw", T.LongType())]
+    fields += [T.StructField("_first", T.BooleanType()), T.StructField("_tail", T.BooleanType())]
+    local = (
+        df.repartitionById(n, "_pid")
+        .sortWithinPartitions(*keys)
+        .mapInArrow(_local_scan(group, value, weight, to_arrow_schema(T.StructType(fields))), T.StructType(fields))
+    )
+
+    carry = _ends_before(local, group, value, weight) if runs else _sums_before(unnumbered, number, edges, group, order, value, weight)
+    joined = local.join(F.broadcast(carry), "_pid", "inner" if runs else "left")
+    head_cont = F.col("_head") & (F.col("_cont") if runs else F.col("_cont").isNotNull())
 
     def restored(c):
         return F.timestamp_micros(F.col(c)).alias(c) if c in instants else F.col(c)
@@ -261,8 +298,7 @@ def ordered_scan(
         result.append((F.col("_lw") + F.when(head_cont, F.col("_w_off")).otherwise(0)).alias("offset"))
     if value is not None:
         prev = F.when(head_cont & (F.col("_lpos") == 0), F.col("_plv")).otherwise(F.col("_lprev"))
-        result += [
-            (F.timestamp_micros(prev) if value in instants else prev).alias("prev"),
-            (F.col("_lrun") + F.when(head_cont, F.col("_run_off")).otherwise(0)).alias("run"),
-        ]
+        result.append((F.timestamp_micros(prev) if value in instants else prev).alias("prev"))
+        if runs:
+            result.append((F.col("_lrun") + F.when(head_cont, F.col("_run_off")).otherwise(0)).alias("run"))
     return joined.select(*result)

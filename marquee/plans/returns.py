@@ -29,7 +29,7 @@ def _changes(events: DataFrame, *group: str) -> DataFrame:
 
 def _running(changes: DataFrame, *group: str) -> DataFrame:
     """``changes`` and for each what was out before it (``offset``) and since when (``prev``)."""
-    return ordered_scan(changes, group, ["at"], value="at", weight="change")
+    return ordered_scan(changes, group, ["at"], value="at", weight="change", runs=False)
 
 
 def film_stockout_hours(spark: SparkSession, source, as_of: str = AS_OF, target: str | None = None) -> DataFrame:

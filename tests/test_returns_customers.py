@@ -66,6 +66,13 @@ def test_stockouts_of_more_rentals_use_more_partitions(spark, monkeypatch):
     assert seen == [15, 15] and spark.conf.get(key) == before
 
 
+def test_stockouts_sort_and_scan_their_changes_once(spark, monkeypatch):
+    seen, scan = [], returns.ordered_scan
+    monkeypatch.setattr(returns, "ordered_scan", lambda *a, **b: seen.append(scan(*a, **b)) or seen[-1])
+    assert stockouts(spark, [rental(1, hour(1), 1, 1, hour(2)), rental(2, hour(1), 2, 1, hour(2))]) == {(10, 2, 24.0, 1)}
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_reconciliation_lists_what_differs(spark):
     rentals = [
         rental(1, hour(1), 1, 5, hour(4)),  # on time, paid

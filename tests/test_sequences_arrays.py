@@ -3,6 +3,7 @@
 import datetime
 import os
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -206,6 +207,22 @@ def test_ordered_scan_cuts_a_larger_frame_into_more_ranges(spark, monkeypatch):
     assert sum(sizes) == 40_000 and max(sizes) < 2_000
 
 
+@pytest.mark.parametrize("group, parts", [(["g"], 1), (["g"], 7), (["h", "g"], None), ([], 3)])
+def test_ordered_scan_without_runs_gives_the_same_columns(spark, group, parts):
+    """Groups of one row, of many ranges and of nulls; weights that are null, values that are null or no number."""
+    rows = spark.range(3_000).select(
+        F.when(F.col("id") % 5 < 3, 4.5).when(F.col("id") % 5 == 3, F.col("id") % 400 + 0.25).alias("g"),
+        F.when(F.col("id") % 2 == 0, "a").alias("h"), F.timestamp_micros((F.col("id") * 7919) % 3_001).alias("t"),
+        F.when(F.col("id") % 3 > 0, F.col("id") - 1_500).alias("w"),
+        F.when(F.col("id") % 7 == 0, float("nan")).when(F.col("id") % 7 > 1, F.col("id") / 8).alias("v"),
+    )
+    for value in ("t", "v"):
+        with_runs = ordered_scan(rows, group, ["t"], value, parts, "w").drop("run")
+        without = ordered_scan(rows, group, ["t"], value, parts, "w", runs=False)
+        assert without.columns == with_runs.columns
+        assert Counter(map(str, without.collect())) == Counter(map(str, with_runs.collect()))
+
+
 def test_ordered_scan_takes_keys_of_any_ordered_type(spark):
     rows = [("b", 1.5), (None, 2.0), ("a\"\\é", 7.0), ("a\"\\é", None), ("", -0.5), ("b", float("inf")), ("b", 1.0)]
     scanned = ordered_scan(spark.createDataFrame(rows, "g string, o double"), ["g"], ["o"], num_partitions=3)
