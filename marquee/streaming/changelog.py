rental_stream_ingest_restart: write state without a second lookup per row

Symptom: Most of the ingest's CPU time goes into its state of seen rentals.
Evidence: The five stages that drop repeated rentals took 76 of 116 CPU seconds by the event log. The state store looked up every row again on writing it, only to keep a total.
Fix: Streams start with that count switched off, unless the session sets it; progress reports then show no total of state rows.
Effect: at 1 GB of input CPU 1567 -> 934 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7006 -> 4045 s, shuffle 11.21 -> 11.21 GB, spill 0.00 -> 0.00 GB, read 27.42 -> 27.41 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 859 -> 993 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.58 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,7 @@ STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",  # a batch saves its changes, not the whole state
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",  # for all parts on an executor together
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",  # costs a second lookup for each row written; progress then reports no total
 }
 
 

@@ -193,6 +193,15 @@ def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, tmp_pa
     assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
 
 
+def test_stream_state_is_not_looked_up_again_to_count_it(spark, tmp_path):
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("landing", "sink", "ckpt"))
+    _land(spark, [r(1, T0, 1, 1), r(2, T0, 1, 1)], RENTAL, landing, 0)
+    query = rental_stream.start_rental_ingest(spark, landing, sink, ckpt, partitions=1)
+    query.awaitTermination()
+    state = next(p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"])
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (2, 0)
+
+
 def test_changelog_compaction_keeps_the_current_table(spark, tmp_path):
     from marquee.streaming.changelog import compact_changelog
 
