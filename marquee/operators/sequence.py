film_stockout_hours: find the range of a row in compiled steps

Symptom: Dealing out rows to the ranges of an ordered scan took about as much CPU time as sorting and scanning them.
Evidence: The search for a row's range was a function over an array, which Spark interprets for every row: 7.0 s for 5 million rows and 19 ranges on four cores.
Fix: The search is now one step of the plan for each halving, which Spark compiles: 0.6 s for the same rows. All ordered scans use it, with the same ranges as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 1029 s, shuffle 4.37 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 944 -> 944 MB; at 6 GB of input CPU 6427 -> 3210 s, shuffle 19.88 -> 14.82 GB, spill 0.00 -> 0.00 GB, read 16.75 -> 16.81 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 2047 -> 965 s, shuffle 3.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 944 -> 944 MB.

@@ -33,18 +33,17 @@ SAMPLES = 10_000  # at least, where the number of ranges is only known after the
 ROWS_PER_RANGE = 250_000
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool) -> tuple[Column, int, Column]:
-    """The number of the range that a row of ``df`` lies in by ``keys``, from 0, how many ranges there are, and the
-    bounds between them: an array of structs (k0, k1, ...) of the highest keys of each range but the last.
+def _range_bounds(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool) -> tuple[Column, int]:
+    """The bounds that cut ``df`` into ranges by ``keys``, and how many ranges there are.  The bounds are an array of
+    structs (k0, k1, ...) of the highest keys of each range but the last.
 
     These are ``ranges`` or, unless that is ``fixed``, as many more as keep them near ``ROWS_PER_RANGE`` rows, so that
     a task needs no more memory for a larger table.  Every slot of a hash of the keys gives one row to the sample, so
-    one pass with partial aggregation finds a sample of bounded size and counts the rows.  The bounds become a
-    constant that is searched by halving.
+    one pass with partial aggregation finds a sample of bounded size and counts the rows.
     """
     kind = T.StructType([T.StructField(f"k{i}", df.schema[key].dataType) for i, key in enumerate(keys)])
     if fixed and ranges == 1:
-        return F.lit(0), 1, F.array().cast(T.ArrayType(kind))
+        return F.array().cast(T.ArrayType(kind)), 1
     place = F.xxhash64(*keys)
     slots = ranges * SAMPLES_PER_RANGE if fixed else max(ranges * SAMPLES_PER_RANGE, SAMPLES)
     sample = df.groupBy(F.pmod(place, F.lit(slots)).alias("_slot")).agg(
@@ -56,17 +55,25 @@ def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, fixed: bool)
     wanted = F.lit(ranges) if fixed else F.greatest(F.lit(ranges), F.ceil(F.col("n") / F.lit(ROWS_PER_RANGE)))
     step = F.greatest(F.ceil(F.size("all") / wanted), F.lit(1))
     bounds, ranges = in_order.select(F.to_json(F.filter("all", lambda _, i: (i > 0) & (i % step == 0))), wanted).first()
-    edges = F.from_json(F.lit(bounds), T.ArrayType(kind))
+    return F.from_json(F.lit(bounds), T.ArrayType(kind)), ranges
+
+
+def _with_range_number(df: DataFrame, keys: Sequence[str], edges: Column, ranges: int) -> DataFrame:
+    """``df`` with ``_pid``, the number of the range between ``edges`` that a row lies in by ``keys``, from 0.
+
+    The constant ``edges`` are searched by halving, with a step of the plan for each half: unlike a function over an
+    array of halves, these steps are compiled.
+    """
     own = F.struct(*[F.col(key).alias(f"k{i}") for i, key in enumerate(keys)])
-    halves = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
-    number = F.aggregate(
-        halves, F.lit(0), lambda below, half: F.when(F.get(edges, below + half - 1) < own, below + half).otherwise(below)
-    )
-    return number, ranges, edges
+    df = df.withColumn("_pid", F.lit(0))
+    for bit in reversed(range((ranges - 1).bit_length())):
+        above = F.col("_pid") + F.lit(1 << bit)
+        df = df.withColumn("_pid", F.when(F.get(edges, above - 1) < own, above).otherwise(F.col("_pid")))
+    return df
 
 
 def _sums_before(
-    df: DataFrame, number: Column, edges: Column, group: Sequence[str], order: Sequence[str], value: str | None, weight: str | None
+    df: DataFrame, edges: Column, ranges: int, group: Sequence[str], order: Sequence[str], value: str | None, weight: str | None
 ) -> DataFrame:
     """For each range that begins within a group, what the group has in earlier ranges: its rows, their weight and the last value."""
     bounds = df.sparkSession.range(1).select(F.explode(edges).alias("_bound"))
@@ -78,7 +85,8 @@ def _sums_before(
         may_be_nan = isinstance(df.schema[value].dataType, (T.FloatType, T.DoubleType))
         last = F.nullif(F.col(value), F.lit(float("nan"))) if may_be_nan else F.col(value)
         sums.append(F.max_by(last, F.struct(*order)).alias("_lv"))
-    parts = df.join(F.broadcast(bounds), cut, "left_semi").withColumn("_pid", number).groupBy("_pid", *group).agg(*sums)
+    in_cut_groups = df.join(F.broadcast(bounds), cut, "left_semi")
+    parts = _with_range_number(in_cut_groups, [*group, *order], edges, ranges).groupBy("_pid", *group).agg(*sums)
     w = Window.partitionBy(*group).orderBy("_pid")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.lag("_pid").over(w).isNotNull().alias("_cont"), F.sum("_cnt").over(earlier).alias("_pos_off")]
@@ -263,8 +271,8 @@ def ordered_scan(
     df = df.select(*[F.unix_micros(c).alias(c) if c in instants else F.col(c) for c in df.columns])
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
-    number, n, edges = _range_number(df, keys, n, fixed=num_partitions is not None)
-    unnumbered, df = df, df.withColumn("_pid", number)
+    edges, n = _range_bounds(df, keys, n, fixed=num_partitions is not None)
+    unnumbered, df = df, _with_range_number(df, keys, edges, n)
     fields = list(df.schema.fields) + [
         T.StructField("_lpos", T.LongType()),
         T.StructField("_head", T.BooleanType()),
@@ -283,7 +291,7 @@ def ordered_scan(
         .mapInArrow(_local_scan(group, value, weight, to_arrow_schema(T.StructType(fields))), T.StructType(fields))
     )
 
-    carry = _ends_before(local, group, value, weight) if runs else _sums_before(unnumbered, number, edges, group, order, value, weight)
+    carry = _ends_before(local, group, value, weight) if runs else _sums_before(unnumbered, edges, n, group, order, value, weight)
     joined = local.join(F.broadcast(carry), "_pid", "inner" if runs else "left")
     head_cont = F.col("_head") & (F.col("_cont") if runs else F.col("_cont").isNotNull())
 

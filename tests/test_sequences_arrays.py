@@ -207,6 +207,12 @@ def test_ordered_scan_cuts_a_larger_frame_into_more_ranges(spark, monkeypatch):
     assert sum(sizes) == 40_000 and max(sizes) < 2_000
 
 
+def test_ordered_scan_searches_many_bounds_in_compiled_steps(spark):
+    scanned = ordered_scan(spark.range(20_000).select((F.col("id") % 3).alias("g"), "id"), ["g"], ["id"], num_partitions=900)
+    plan = scanned.filter("pos > 5")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and plan.count("_pid") < 900
+
+
 @pytest.mark.parametrize("group, parts", [(["g"], 1), (["g"], 7), (["h", "g"], None), ([], 3)])
 def test_ordered_scan_without_runs_gives_the_same_columns(spark, group, parts):
     """Groups of one row, of many ranges and of nulls; weights that are null, values that are null or no number."""
